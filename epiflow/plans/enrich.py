@@ -52,3 +52,19 @@ def enrich_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_facts_last_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts enriched with the last-reading survey value of their country and day."""
     return enrich(read_facts(spark, tables_dir), survey_last_zero(read_survey(spark, tables_dir)))
+
+
+def read_facts_file(spark: SparkSession, path: str, sep: str = ",", sampling_ratio: float | None = None) -> DataFrame:
+    """Read the flat fact file: types inferred, code and name columns forced to text.
+
+    Only the empty field is null, so the country code ``NA`` stays a value, and
+    codes such as ``000012`` keep their leading zeros.
+    """
+    from pyspark.sql import types as T
+
+    from epiflow.sources.delimited import infer_schema, read_csv
+    from epiflow.sources.tables import FACT_TEXT_COLUMNS
+
+    inferred = infer_schema(spark, path, sep, sampling_ratio)
+    overrides = {c: T.StringType() for c in FACT_TEXT_COLUMNS if c in inferred.fieldNames()}
+    return read_csv(spark, path, sep, overrides=overrides, sampling_ratio=sampling_ratio, null_tokens=("",))
