@@ -53,6 +53,6 @@ def r_squared(label: Column, prediction: Column) -> Column:
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation; null for fewer than two rows or a constant column."""
-    return F.when(
-        (F.count(F.lit(1)) >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y)
-    )
+    spread = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    r = F.try_divide(F.covar_pop(x, y), F.when(spread > 0, spread))
+    return F.when(F.count(F.lit(1)) >= 2, r)

@@ -149,3 +149,10 @@ src AS (SELECT cal.d, (SELECT max(days.d) FROM days WHERE days.d <= cal.d) AS sd
 SELECT src.d AS "DateTime", obs.country, coalesce(obs.v, 0)::DOUBLE AS percent_wearing_mask
 FROM src JOIN obs ON obs.d = src.sd
 """
+
+SURVEY_DAILY_MAX_SQL = """
+WITH r AS (SELECT CAST(strptime(date_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS d, * EXCLUDE (date_time) FROM mask_survey),
+long AS (SELECT * FROM r UNPIVOT INCLUDE NULLS (v FOR country IN (COLUMNS(* EXCLUDE (d)))))
+SELECT d AS "DateTime", country, max(CASE WHEN isnan(v) THEN NULL ELSE v END)::DOUBLE AS percent_wearing_mask
+FROM long GROUP BY d, country
+"""
