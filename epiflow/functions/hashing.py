@@ -23,6 +23,6 @@ def location_day_identity(key: Column, date_text: Column) -> Column:
     return F.concat(key, F.lit("|"), date_text)
 
 
-def test_threshold(test_fraction: float) -> float:
+def split_threshold(test_fraction: float) -> float:
     """Hashes below this value fall in the test set."""
     return test_fraction * TWO_POW_32

@@ -22,7 +22,8 @@ from epiflow.operators.joins import DEFAULT_BROADCAST_ROWS
 
 
 class _HasLabels(Params):
-    labels = Param(Params._dummy(), "labels", "sorted vocabulary", typeConverter=TypeConverters.toListString)
+    labels = Param(Params._dummy(), "labels", "sorted vocabulary", typeConverter=TypeConverters.toList)
+    labelType = Param(Params._dummy(), "labelType", "type of the values, as a DDL string", typeConverter=TypeConverters.toString)
 
 
 class LabelEncoder(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -35,23 +36,38 @@ class LabelEncoder(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable,
 
     def _fit(self, dataset: DataFrame) -> "LabelEncoderModel":
         c = F.col(f"`{self.getInputCol()}`")
-        distinct = dataset.select(c.cast("string").alias("v")).where(F.col("v").isNotNull()).distinct()
+        dtype = dataset.select(c).schema.fields[0].dataType
+        if not isinstance(dtype, (T.StringType, T.NumericType, T.BooleanType)):
+            raise TypeError(f"cannot encode values of type {dtype.simpleString()}")
+        distinct = dataset.select(c.alias("v")).where(F.col("v").isNotNull()).distinct()
         labels = [r["v"] for r in distinct.orderBy("v").collect()]
-        model = LabelEncoderModel(inputCol=self.getInputCol(), outputCol=self.getOutputCol(), labels=labels)
+        model = LabelEncoderModel(
+            inputCol=self.getInputCol(), outputCol=self.getOutputCol(), labels=labels, labelType=dtype.simpleString()
+        )
         return self._copyValues(model)
 
 
 class LabelEncoderModel(Model, HasInputCol, HasOutputCol, _HasLabels, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
-    def __init__(self, *, inputCol: str | None = None, outputCol: str | None = None, labels: list[str] | None = None):
+    def __init__(
+        self,
+        *,
+        inputCol: str | None = None,
+        outputCol: str | None = None,
+        labels: list | None = None,
+        labelType: str = "string",
+    ):
         super().__init__()
+        self._setDefault(labelType="string")
         self._set(**self._input_kwargs)
 
-    def getLabels(self) -> list[str]:
+    def getLabels(self) -> list:
         return self.getOrDefault(self.labels)
 
     def vocabulary(self, spark: SparkSession, value_col: str = "value", code_col: str = "code") -> DataFrame:
-        schema = T.StructType([T.StructField(value_col, T.StringType()), T.StructField(code_col, T.LongType())])
+        """(value, code) rows of the fitted vocabulary, in the values' own type."""
+        dtype = T.DataType.fromDDL(self.getOrDefault(self.labelType))
+        schema = T.StructType([T.StructField(value_col, dtype), T.StructField(code_col, T.LongType())])
         return spark.createDataFrame([(v, i) for i, v in enumerate(self.getLabels())], schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -59,7 +75,7 @@ class LabelEncoderModel(Model, HasInputCol, HasOutputCol, _HasLabels, DefaultPar
         vocab = self.vocabulary(dataset.sparkSession, "__value", "__code")
         if len(self.getLabels()) <= DEFAULT_BROADCAST_ROWS:
             vocab = F.broadcast(vocab)
-        key = F.col(f"`{self.getInputCol()}`").cast("string")
+        key = F.col(f"`{self.getInputCol()}`")
         joined = dataset.join(vocab, key == vocab["__value"], "left")
         kept = [F.col(f"`{c}`") for c in dataset.columns if c != out]
         return joined.select(*kept, F.col("__code").alias(out)).select(

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiflow.functions.hashing import TWO_POW_32, seeded_hash32, test_threshold
+from epiflow.functions.hashing import TWO_POW_32, seeded_hash32, split_threshold
 from epiflow.operators.columns import quoted
 
 COARSE_BITS = 16
@@ -27,10 +27,10 @@ def with_hash(df: DataFrame, identity, seed: int = 42, name: str = "h") -> DataF
 
 def hash_split(df: DataFrame, hash_col: str, test_fraction: float = 0.33, flag: str = "is_test") -> DataFrame:
     """``flag`` is true when the row's hash is below ``test_fraction * 2^32``."""
-    return df.withColumn(flag, F.col(hash_col) < F.lit(test_threshold(test_fraction)))
+    return df.withColumn(flag, F.col(hash_col) < F.lit(split_threshold(test_fraction)))
 
 
-def test_count(n: int, test_fraction: float) -> int:
+def exact_test_rows(n: int, test_fraction: float) -> int:
     """Number of test rows of an exact split: ceil(test_fraction * n)."""
     return int(math.ceil(round(test_fraction * n, 9)))
 
@@ -61,7 +61,7 @@ def exact_split(
     coarse = df.groupBy((h.bitwiseAND(0xFFFFFFFF) / (1 << (32 - COARSE_BITS))).cast("long").alias("b")).count()
     counts = [(r["b"], r["count"]) for r in coarse.collect()]
     n = sum(c for _, c in counts)
-    k = test_count(n, test_fraction)
+    k = exact_test_rows(n, test_fraction)
     if k == 0:
         return df.withColumn(flag, F.lit(False)), n, 0
     if k >= n:

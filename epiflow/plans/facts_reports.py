@@ -211,8 +211,8 @@ def cumulative_consistency_check(spark: SparkSession, tables_dir: str) -> DataFr
 CUMULATIVE_CONSISTENCY_CHECK_SQL = """
 WITH d AS (SELECT DISTINCT key, date, new_confirmed, cumulative_confirmed FROM covid_facts)
 SELECT key, count(*)::BIGINT AS n_rows, sum(coalesce(new_confirmed, 0))::DOUBLE AS sum_new,
-       arg_max(cumulative_confirmed, date)::DOUBLE AS last_cumulative,
-       (arg_max(cumulative_confirmed, date) = sum(coalesce(new_confirmed, 0))) AS consistent
+       arg_max({'v': cumulative_confirmed}, date).v::DOUBLE AS last_cumulative,
+       (arg_max({'v': cumulative_confirmed}, date).v = sum(coalesce(new_confirmed, 0))) AS consistent
 FROM d GROUP BY key
 """
 

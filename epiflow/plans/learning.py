@@ -86,7 +86,7 @@ def regressor(hidden: Sequence[int] = HIDDEN, epochs: int = EPOCHS, seed: int =
     return MLPRegressor(featuresCol="features", labelCol=LABEL, hiddenLayers=list(hidden), maxIter=epochs, seed=seed, **kw)
 
 
-def test_r2(scored: DataFrame) -> float | None:
+def holdout_r2(scored: DataFrame) -> float | None:
     row = scored.agg(r_squared(F.col(LABEL), F.col("prediction")).alias("r2")).first()
     return None if row["r2"] is None else float(row["r2"])
 
@@ -113,7 +113,7 @@ def train_and_score_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coded features, exact 67/33 split, scaler on train, MLP (100,50,25,10,5) for 10 epochs, test R²."""
     split = split_features(coded_feature_table(spark, tables_dir))
     _, _, scored = fit_separate(split)
-    return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, test_r2(scored)))
+    return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, holdout_r2(scored)))
 
 
 def mlp_epoch_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def chained_run(spark: SparkSession, tables_dir: str, runs: RunLog, experiment:
     started = dt.datetime.now()
     split = split_features(coded_feature_table(spark, tables_dir))
     model, scored = fit_chained(split)
-    r2 = test_r2(scored)
+    r2 = holdout_r2(scored)
     run_id, path = save_and_log(model, runs, experiment, started, split, HIDDEN, EPOCHS, r2)
     return split, run_id, path, r2
 
@@ -172,7 +172,7 @@ def train_deep_long_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     epochs_run = len(model.stages[-1].loss_curve)
     return _one_row(
         spark, "n_train bigint, n_test bigint, epochs_run int, r2 double",
-        (split.n_train, split.n_test, epochs_run, test_r2(scored)),
+        (split.n_train, split.n_test, epochs_run, holdout_r2(scored)),
     )
 
 
@@ -237,8 +237,8 @@ def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str) -> Da
     second = split_features(features, SEED + 1)
     _, chained_scored = fit_chained(second)
     rows = [
-        ("separate", first.n_train, first.n_test, test_r2(scored)),
-        ("chained", second.n_train, second.n_test, test_r2(chained_scored)),
+        ("separate", first.n_train, first.n_test, holdout_r2(scored)),
+        ("chained", second.n_train, second.n_test, holdout_r2(chained_scored)),
     ]
     return spark.createDataFrame(rows, "fit string, n_train bigint, n_test bigint, r2 double")
 
@@ -247,7 +247,7 @@ def regression_last_value(facts: DataFrame, survey: DataFrame) -> tuple[Split, f
     features = cached_features(features_codes(facts, survey, keep=ID_COLUMNS, mode="last_zero"))
     split = split_features(features)
     _, _, scored = fit_separate(split)
-    return split, test_r2(scored)
+    return split, holdout_r2(scored)
 
 
 def mask_regression_last_value_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,10 +268,10 @@ def mask_regression_one_hot_logged(spark: SparkSession, tables_dir: str, experim
     split = split_features(features)
     model, scored = fit_chained(split)
     runs = fresh_run_log(spark, read_runs(spark, tables_dir))
-    save_and_log(model, runs, experiment, started, split, HIDDEN, EPOCHS, test_r2(scored))
+    save_and_log(model, runs, experiment, started, split, HIDDEN, EPOCHS, holdout_r2(scored))
     _, path, _ = latest_model(runs, experiment)
     rescored = PipelineModel.load(path).transform(split.test)
-    return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, test_r2(rescored)))
+    return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, holdout_r2(rescored)))
 
 
 # Weights of the small fixed network: inputs (new_deceased, stringency_index / 100).
@@ -287,14 +287,17 @@ def fixed_network() -> MLPRegressionModel:
     return model.set_weights(flat)
 
 
+def _zero_filled(name: str):
+    return F.coalesce(F.nanvl(F.col(name), F.lit(None).cast("double")), F.lit(0.0))
+
+
 def mlp_forward_fixed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed two-input network applied to every distinct location-day."""
     from epiflow.operators.dedupe import distinct_rows
 
     facts = read_facts(spark, tables_dir).select("key", "date", "new_deceased", "stringency_index")
     once = distinct_rows(facts)
-    zero = lambda c: F.coalesce(F.nanvl(F.col(c), F.lit(None).cast("double")), F.lit(0.0))
-    x = F.array(zero("new_deceased"), zero("stringency_index") / F.lit(100.0))
+    x = F.array(_zero_filled("new_deceased"), _zero_filled("stringency_index") / F.lit(100.0))
     scored = fixed_network().transform(once.withColumn("features", x))
     return scored.select("key", "date", "prediction")
 
