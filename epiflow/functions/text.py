@@ -12,43 +12,44 @@ from pyspark.sql import functions as F
 STROKED_LETTERS = {"Ł": "L", "ł": "l", "Ø": "O", "ø": "o", "Đ": "D", "đ": "d"}
 
 
-def _accent_table() -> tuple[str, str]:
-    """Source and target letters for dropping accents from Latin text.
+def _base_letter(ch: str) -> str:
+    """``ch`` without its accent: the decomposition's base letter, strokes by table."""
+    if ch in STROKED_LETTERS:
+        return STROKED_LETTERS[ch]
+    return "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
 
-    Built by rule over the Latin-1 Supplement and Latin Extended-A/B blocks:
-    a letter maps to its decomposition's base when that base is one ASCII letter.
+
+def _fold_table() -> tuple[str, str]:
+    """Source and target characters of the one-pass name folding.
+
+    Built by rule over ASCII capitals, the Latin-1 Supplement and Latin
+    Extended-A/B blocks, and the space: each character maps to the lower-case
+    base letter of its decomposition when that is one ASCII letter, the space to
+    ``_``. One ``translate`` then lowers, strips accents and joins words, without
+    the locale-aware (and much slower) ``lower``.
     """
-    src, dst = [], []
-    for code in range(0xC0, 0x250):
+    src, dst = [" "], ["_"]
+    for code in [*range(ord("A"), ord("Z") + 1), *range(0xC0, 0x250)]:
         ch = chr(code)
-        base = "".join(
-            c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
-        )
-        if ch in STROKED_LETTERS:
-            base = STROKED_LETTERS[ch]
-        if base != ch and len(base) == 1 and base.isascii() and base.isalpha():
+        target = _base_letter(ch).lower()
+        if target != ch and len(target) == 1 and target.isascii() and target.isalpha():
             src.append(ch)
-            dst.append(base)
+            dst.append(target)
     return "".join(src), "".join(dst)
 
 
-ACCENTED, UNACCENTED = _accent_table()
-
-
-def strip_accents(c: Column) -> Column:
-    return F.translate(c, ACCENTED, UNACCENTED)
+FOLD_FROM, FOLD_TO = _fold_table()
 
 
 def fold_name(c: Column) -> Column:
     """Lower case, accents dropped (``Ł`` as ``l``), spaces as ``_``.
 
-    This is how the survey spells a country in its column header.
+    This is how the survey spells a country in its column header. Letters
+    outside the Latin blocks are kept as they are.
     """
-    return F.regexp_replace(strip_accents(F.lower(c)), " ", "_")
+    return F.translate(c, FOLD_FROM, FOLD_TO)
 
 
 def fold_name_py(name: str) -> str:
-    """The same folding in plain Python, for column names known to the driver."""
-    lowered = name.lower()
-    table = str.maketrans(ACCENTED, UNACCENTED)
-    return lowered.translate(table).replace(" ", "_")
+    """The same folding in plain Python, for names known to the driver."""
+    return name.translate(str.maketrans(FOLD_FROM, FOLD_TO))

@@ -35,24 +35,42 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
+def null_if_nan(c: Column) -> Column:
+    """NaN becomes null. (A ``when`` on ``isnan`` stays in fast generated code.)"""
+    return F.when(~F.isnan(c), c)
+
+
+def zero_if_missing(c: Column, value: float = 0.0) -> Column:
+    """Null and NaN become ``value`` in a floating-point column."""
+    return F.when(c.isNull() | F.isnan(c), F.lit(value)).otherwise(c)
+
+
 def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Turn NaN into null in the given (default: every floating-point) column."""
     fp = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     cols = [c for c in (columns if columns is not None else df.columns) if c in fp]
     if not cols:
         return df
-    return df.withColumns({c: F.nanvl(quoted(c), F.lit(None).cast(T.DoubleType())) for c in cols})
+    return df.withColumns({c: null_if_nan(quoted(c)) for c in cols})
 
 
 def fill_nulls(df: DataFrame, value: float = 0, columns: Iterable[str] | None = None) -> DataFrame:
     """Replace null (and NaN) in numeric columns by ``value``; text and dates are kept.
 
     A zero in a text or date column would only break a later encoding, so those
-    keep their nulls.
+    keep their nulls. Same result as ``DataFrame.fillna``, in one projection.
     """
-    if columns is None:
-        return df.fillna(value)
-    return df.fillna(value, subset=list(columns))
+    wanted = set(df.columns if columns is None else columns)
+    out = []
+    for f in df.schema.fields:
+        c = quoted(f.name)
+        if f.name in wanted and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            out.append(zero_if_missing(c, float(value)).cast(f.dataType).alias(f.name))
+        elif f.name in wanted and isinstance(f.dataType, T.NumericType):
+            out.append(F.coalesce(c, F.lit(value).cast(f.dataType)).alias(f.name))
+        else:
+            out.append(c)
+    return df.select(*out)
 
 
 def feature_columns(df: DataFrame, label: str, exclude: Iterable[str] = ()) -> list[str]:

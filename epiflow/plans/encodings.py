@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epiflow.functions.dates import format_date
 from epiflow.ml.encoders import LabelEncoder, one_hot_expand
+from epiflow.operators.columns import fill_nulls
 from epiflow.plans.enrich import enrich, enrich_facts
 from epiflow.plans.survey import survey_last_zero, survey_max_pad
 from epiflow.sources.tables import read_facts, read_survey
@@ -90,7 +91,7 @@ def encode_one_hot(enriched: DataFrame) -> DataFrame:
     countries = LabelEncoder(inputCol="country_name", outputCol="_c").fit(with_text).getLabels()
     days = LabelEncoder(inputCol="date", outputCol="_d").fit(with_text).getLabels()
     wide = one_hot_expand(one_hot_expand(with_text, "country_name", countries), "date", days)
-    return wide.fillna(0)
+    return fill_nulls(wide, 0)
 
 
 def build_features_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from epiflow.ml.regressor import MLPRegressionModel, MLPRegressor
 from epiflow.ml.runlog import Run, RunLog
 from epiflow.ml.scaler import StandardScaler
 from epiflow.operators.aggregates import r_squared
+from epiflow.operators.columns import zero_if_missing
 from epiflow.operators.splits import exact_split
 from epiflow.plans.encodings import encode_one_hot, features_codes
 from epiflow.plans.enrich import enrich
@@ -288,7 +289,7 @@ def fixed_network() -> MLPRegressionModel:
 
 
 def _zero_filled(name: str):
-    return F.coalesce(F.nanvl(F.col(name), F.lit(None).cast("double")), F.lit(0.0))
+    return zero_if_missing(F.col(name))
 
 
 def mlp_forward_fixed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

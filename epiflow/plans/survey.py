@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from epiflow.functions.dates import parse_timestamp, truncate_to_day
 from epiflow.operators.aggregates import daily_max
-from epiflow.operators.columns import fill_nulls, quoted
+from epiflow.operators.columns import fill_nulls, null_if_nan, quoted
 from epiflow.operators.ordering import head_n, sample_n
 from epiflow.operators.reshape import melt
 from epiflow.operators.timeseries import calendar, last_value_per_day, resample_pad
@@ -39,7 +39,7 @@ def parsed_readings(survey: DataFrame, time_column: str = SURVEY_TIME_COLUMN) ->
     return survey.select(
         ts.alias("__ts"),
         truncate_to_day(ts).alias(DAY),
-        *[F.nanvl(quoted(c), F.lit(None).cast("double")).alias(c) for c in values],
+        *[null_if_nan(quoted(c)).alias(c) for c in values],
     )
 
 
