@@ -67,18 +67,26 @@ SELECT country_name, list_transform(range(k), lambda i: CASE WHEN i = code THEN
 """
 
 
-def encode_codes(enriched: DataFrame) -> DataFrame:
-    """Country name and day replaced in place by their integer codes."""
+def encode_codes(enriched: DataFrame, vocabulary_source: DataFrame | None = None) -> DataFrame:
+    """Country name and day replaced in place by their integer codes.
+
+    The vocabularies are fitted on ``vocabulary_source`` (by default the table
+    itself); passing the raw facts, whose country names and days are the same,
+    fits them from two pruned column scans instead of the whole enrichment.
+    """
     with_text = enriched.withColumn("date", format_date(F.col("date")))
-    countries = LabelEncoder(inputCol="country_name", outputCol="country_name").fit(with_text)
-    days = LabelEncoder(inputCol="date", outputCol="date").fit(with_text)
+    source = with_text if vocabulary_source is None else vocabulary_source.select(
+        "country_name", format_date(F.to_date("date")).alias("date")
+    )
+    countries = LabelEncoder(inputCol="country_name", outputCol="country_name").fit(source.select("country_name"))
+    days = LabelEncoder(inputCol="date", outputCol="date").fit(source.select("date"))
     return days.transform(countries.transform(with_text))
 
 
 def features_codes(facts: DataFrame, survey: DataFrame, keep: Sequence[str] = (), mode: str = "max_pad") -> DataFrame:
     """The integer-coded feature table from raw facts and survey."""
     daily = survey_max_pad(survey) if mode == "max_pad" else survey_last_zero(survey)
-    return encode_codes(enrich(facts, daily, keep=keep))
+    return encode_codes(enrich(facts, daily, keep=keep), vocabulary_source=facts)
 
 
 def build_features_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from epiflow.ml.runlog import Run, RunLog
 from epiflow.ml.scaler import StandardScaler
 from epiflow.operators.aggregates import r_squared
 from epiflow.operators.columns import zero_if_missing
+from epiflow.operators.layout import write_and_reread
 from epiflow.operators.splits import exact_split
 from epiflow.plans.encodings import encode_one_hot, features_codes
 from epiflow.plans.enrich import enrich
@@ -64,23 +65,35 @@ def id_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("_id_") or c.startswith("__")]
 
 
+def with_split_hash(features: DataFrame, seed: int = SEED) -> DataFrame:
+    """The seeded hash of each row's location and day, as ``__h<seed>``."""
+    identity = location_day_identity(F.col("_id_key"), F.col("_id_date"))
+    return features.withColumn(f"__h{seed}", seeded_hash32(identity, seed))
+
+
 def split_features(features: DataFrame, seed: int = SEED, test_fraction: float = TEST_FRACTION) -> Split:
     """Exact seeded split of a cached feature table that carries ``_id_key``/``_id_date``."""
-    identity = location_day_identity(F.col("_id_key"), F.col("_id_date"))
-    hashed = features.withColumn("__h", seeded_hash32(identity, seed))
-    flagged, n, k = exact_split(hashed, "__h", ["_id_key", "_id_date"], test_fraction, flag="__is_test")
-    cols = [c for c in features.columns if c != LABEL and not c.startswith("_id_")]
+    hashed = features if f"__h{seed}" in features.columns else with_split_hash(features, seed)
+    flagged, n, k = exact_split(hashed, f"__h{seed}", ["_id_key", "_id_date"], test_fraction, flag="__is_test")
+    cols = [c for c in features.columns if c != LABEL and not c.startswith(("_id_", "__"))]
     return Split(flagged.where(~F.col("__is_test")), flagged.where(F.col("__is_test")), n, k, cols)
 
 
 def cached_features(df: DataFrame) -> DataFrame:
-    """Keep the feature table on the executors; lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write the feature table once to the shared folder, read it back and cache it.
+
+    The write cuts the lineage of the enrichment: the split, the scaler, the
+    shards and the scoring all start from the written table, and a lost
+    executor re-reads Parquet instead of recomputing the join.
+    """
+    stored = write_and_reread(df.sparkSession, df, "features")
+    return stored.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def coded_feature_table(spark: SparkSession, tables_dir: str, mode: str = "max_pad") -> DataFrame:
+def coded_feature_table(spark: SparkSession, tables_dir: str, mode: str = "max_pad", seed: int = SEED) -> DataFrame:
+    """The integer-coded features with the split hash, cached for the passes of training."""
     facts, survey = read_facts(spark, tables_dir), read_survey(spark, tables_dir)
-    return cached_features(features_codes(facts, survey, keep=ID_COLUMNS, mode=mode))
+    return cached_features(with_split_hash(features_codes(facts, survey, keep=ID_COLUMNS, mode=mode), seed))
 
 
 def regressor(hidden: Sequence[int] = HIDDEN, epochs: int = EPOCHS, seed: int = SEED, **kw) -> MLPRegressor:
@@ -231,7 +244,7 @@ def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str) -> Da
     survey, facts = read_survey(spark, tables_dir), read_facts(spark, tables_dir)
     daily = survey_max_pad(survey)
     log.info("survey readings: %d, daily rows: %d", survey.count(), daily.count())
-    features = cached_features(features_codes(facts, survey, keep=ID_COLUMNS))
+    features = cached_features(with_split_hash(features_codes(facts, survey, keep=ID_COLUMNS)))
     log.info("feature rows: %d", features.count())
     first = split_features(features, SEED)
     _, _, scored = fit_separate(first)
@@ -245,7 +258,7 @@ def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str) -> Da
 
 
 def regression_last_value(facts: DataFrame, survey: DataFrame) -> tuple[Split, float | None]:
-    features = cached_features(features_codes(facts, survey, keep=ID_COLUMNS, mode="last_zero"))
+    features = cached_features(with_split_hash(features_codes(facts, survey, keep=ID_COLUMNS, mode="last_zero")))
     split = split_features(features)
     _, _, scored = fit_separate(split)
     return split, holdout_r2(scored)
@@ -259,7 +272,7 @@ def mask_regression_last_value_end_to_end(spark: SparkSession, tables_dir: str)
 
 def one_hot_feature_table(facts: DataFrame, survey: DataFrame) -> DataFrame:
     enriched = enrich(facts, survey_max_pad(survey), keep=ID_COLUMNS)
-    return cached_features(encode_one_hot(enriched))
+    return cached_features(with_split_hash(encode_one_hot(enriched)))
 
 
 def mask_regression_one_hot_logged(spark: SparkSession, tables_dir: str, experiment: str = "mask_mlp_one_hot") -> DataFrame:
