@@ -68,7 +68,11 @@ SELECT country_name, list_transform(range(k), lambda i: CASE WHEN i = code THEN
 
 
 def encode_codes(enriched: DataFrame, vocabulary_source: DataFrame | None = None) -> DataFrame:
-    """Country name and day replaced in place by their integer codes.
+    return encode_codes_sized(enriched, vocabulary_source)[0]
+
+
+def encode_codes_sized(enriched: DataFrame, vocabulary_source: DataFrame | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Country name and day replaced in place by their integer codes, with the vocabulary sizes.
 
     The vocabularies are fitted on ``vocabulary_source`` (by default the table
     itself); passing the raw facts, whose country names and days are the same,
@@ -80,7 +84,8 @@ def encode_codes(enriched: DataFrame, vocabulary_source: DataFrame | None = None
     )
     countries = LabelEncoder(inputCol="country_name", outputCol="country_name").fit(source.select("country_name"))
     days = LabelEncoder(inputCol="date", outputCol="date").fit(source.select("date"))
-    return days.transform(countries.transform(with_text))
+    sizes = {"country_name": len(countries.getLabels()), "date": len(days.getLabels())}
+    return days.transform(countries.transform(with_text)), sizes
 
 
 def features_codes(facts: DataFrame, survey: DataFrame, keep: Sequence[str] = (), mode: str = "max_pad") -> DataFrame:

@@ -27,10 +27,10 @@ from epiflow.ml.regressor import MLPRegressionModel, MLPRegressor
 from epiflow.ml.runlog import Run, RunLog
 from epiflow.ml.scaler import StandardScaler
 from epiflow.operators.aggregates import r_squared
-from epiflow.operators.columns import zero_if_missing
+from epiflow.operators.columns import fill_nulls, zero_if_missing
 from epiflow.operators.layout import write_and_reread
 from epiflow.operators.splits import exact_split
-from epiflow.plans.encodings import encode_one_hot, features_codes
+from epiflow.plans.encodings import encode_codes_sized, features_codes
 from epiflow.plans.enrich import enrich
 from epiflow.plans.survey import survey_max_pad
 from epiflow.session import new_path
@@ -112,9 +112,20 @@ def fit_separate(split: Split, hidden=HIDDEN, epochs=EPOCHS, seed=SEED, **kw):
     return scaler, network, network.transform(scaler.transform(split.test))
 
 
-def fit_chained(split: Split, hidden=HIDDEN, epochs=EPOCHS, seed=SEED, **kw) -> tuple[PipelineModel, DataFrame]:
-    """Scaler and regressor as one fitted ``PipelineModel``; returns it and the scored test rows."""
-    stages = [StandardScaler(inputCols=split.features, outputCol="features"), regressor(hidden, epochs, seed, **kw)]
+def fit_chained(
+    split: Split, hidden=HIDDEN, epochs=EPOCHS, seed=SEED, one_hot: dict[str, int] | None = None, **kw
+) -> tuple[PipelineModel, DataFrame]:
+    """Scaler and regressor as one fitted ``PipelineModel``; returns it and the scored test rows.
+
+    ``one_hot`` names integer-coded columns (with their number of categories)
+    that enter the network as standardised one-hot blocks.
+    """
+    one_hot = one_hot or {}
+    dense = [c for c in split.features if c not in one_hot]
+    scaler = StandardScaler(
+        inputCols=dense, outputCol="features", categoricalCols=list(one_hot), categorySizes=list(one_hot.values())
+    )
+    stages = [scaler, regressor(hidden, epochs, seed, **kw)]
     model = Pipeline(stages=stages).fit(split.train)
     return model, model.transform(split.test)
 
@@ -270,17 +281,24 @@ def mask_regression_last_value_end_to_end(spark: SparkSession, tables_dir: str)
     return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, r2))
 
 
-def one_hot_feature_table(facts: DataFrame, survey: DataFrame) -> DataFrame:
+def one_hot_feature_table(facts: DataFrame, survey: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Enriched facts with country and day as codes that the model treats as one-hot blocks.
+
+    One 0/1 column per distinct country and day, none dropped, standardised
+    like every other feature: held as two codes per row instead of about a
+    thousand columns (see ``epiflow.ml.network.OneHotBlocks``).
+    """
     enriched = enrich(facts, survey_max_pad(survey), keep=ID_COLUMNS)
-    return cached_features(with_split_hash(encode_one_hot(enriched)))
+    coded, sizes = encode_codes_sized(enriched, vocabulary_source=facts)
+    return cached_features(with_split_hash(fill_nulls(coded, 0))), sizes
 
 
 def mask_regression_one_hot_logged(spark: SparkSession, tables_dir: str, experiment: str = "mask_mlp_one_hot") -> DataFrame:
     """Whole job, one-hot edition: train, save and log the run, reload from the log, score."""
     started = dt.datetime.now()
-    features = one_hot_feature_table(read_facts(spark, tables_dir), read_survey(spark, tables_dir))
+    features, sizes = one_hot_feature_table(read_facts(spark, tables_dir), read_survey(spark, tables_dir))
     split = split_features(features)
-    model, scored = fit_chained(split)
+    model, scored = fit_chained(split, one_hot=sizes)
     runs = fresh_run_log(spark, read_runs(spark, tables_dir))
     save_and_log(model, runs, experiment, started, split, HIDDEN, EPOCHS, holdout_r2(scored))
     _, path, _ = latest_model(runs, experiment)

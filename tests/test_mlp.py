@@ -78,3 +78,39 @@ def test_chained_model_survives_save_and_load(spark, tmp_path):
     before = model.transform(df).withColumnRenamed("prediction", "p0").drop("features")
     both = loaded.transform(before)
     assert both.agg(F.max(F.abs(F.col("prediction") - F.col("p0")))).first()[0] == 0.0
+
+
+def test_one_hot_blocks_equal_dense_standardised_columns():
+    rng = np.random.default_rng(4)
+    n, d, k, hidden = 9, 2, 4, [5, 3]
+    dense = rng.normal(size=(n, d))
+    codes = rng.integers(-1, k, size=n)
+    onehot = np.zeros((n, k))
+    onehot[codes >= 0, codes[codes >= 0]] = 1.0
+    p = onehot.mean(axis=0)
+    sd = np.sqrt(p * (1 - p))
+    sd[sd == 0] = 1.0
+    full = np.hstack([dense, (onehot - p) / sd])
+    blocks = network.OneHotBlocks([k], [p], [sd])
+    packed = np.hstack([dense, codes[:, None].astype(float)])
+    w = network.init_parameters(d + k, hidden, 2)
+    y = rng.normal(size=n)
+    assert np.allclose(network.predict(w, full, d + k, hidden), network.predict(w, packed, d + k, hidden, blocks))
+    l1, g1 = network.loss_and_gradient(w, full, y, d + k, hidden, 1e-3)
+    l2, g2 = network.loss_and_gradient(w, packed, y, d + k, hidden, 1e-3, blocks)
+    assert l1 == pytest.approx(l2) and np.allclose(g1, g2)
+
+
+def test_scaler_blocks_reach_the_network(spark):
+    rows = [(float(i % 7), i % 3, float(i % 7) * 0.5 + (i % 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "a double, c int, label double")
+    pipe = Pipeline(
+        stages=[
+            StandardScaler(inputCols=["a"], categoricalCols=["c"], categorySizes=[3], outputCol="features"),
+            MLPRegressor(hiddenLayers=[8], maxIter=5, seed=1, numShards=2, labelCol="label"),
+        ]
+    )
+    model = pipe.fit(df)
+    net = model.stages[-1]
+    assert net.getOrDefault(net.numFeatures) == 4 and net.blocks().sizes == [3]
+    assert model.transform(df).where("prediction IS NULL").count() == 0
