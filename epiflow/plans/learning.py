@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +54,17 @@ class Split:
     n: int
     n_test: int
     features: list[str]
+    source: DataFrame | None = None
 
     @property
     def n_train(self) -> int:
         return self.n - self.n_test
 
+    def release(self) -> None:
+        """Drop the cached feature table; later reads go to its written Parquet copy."""
+        if self.source is not None:
+            self.source.unpersist()
+
 
 def id_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("_id_") or c.startswith("__")]
@@ -76,18 +81,18 @@ def split_features(features: DataFrame, seed: int = SEED, test_fraction: float =
     hashed = features if f"__h{seed}" in features.columns else with_split_hash(features, seed)
     flagged, n, k = exact_split(hashed, f"__h{seed}", ["_id_key", "_id_date"], test_fraction, flag="__is_test")
     cols = [c for c in features.columns if c != LABEL and not c.startswith(("_id_", "__"))]
-    return Split(flagged.where(~F.col("__is_test")), flagged.where(F.col("__is_test")), n, k, cols)
+    return Split(flagged.where(~F.col("__is_test")), flagged.where(F.col("__is_test")), n, k, cols, features)
 
 
 def cached_features(df: DataFrame) -> DataFrame:
-    """Write the feature table once to the shared folder, read it back and cache it.
+    """Write the feature table once to the shared folder and read it back.
 
     The write cuts the lineage of the enrichment: the split, the scaler, the
-    shards and the scoring all start from the written table, and a lost
-    executor re-reads Parquet instead of recomputing the join.
+    shards and the scoring all start from the written table (pruned, columnar
+    Parquet reads), and a lost executor re-reads files instead of recomputing
+    the join. The training shards themselves are cached by the regressor.
     """
-    stored = write_and_reread(df.sparkSession, df, "features")
-    return stored.persist(StorageLevel.MEMORY_AND_DISK)
+    return write_and_reread(df.sparkSession, df, "features")
 
 
 def coded_feature_table(spark: SparkSession, tables_dir: str, mode: str = "max_pad", seed: int = SEED) -> DataFrame:
@@ -138,13 +143,16 @@ def train_and_score_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coded features, exact 67/33 split, scaler on train, MLP (100,50,25,10,5) for 10 epochs, test R²."""
     split = split_features(coded_feature_table(spark, tables_dir))
     _, _, scored = fit_separate(split)
-    return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, holdout_r2(scored)))
+    r2 = holdout_r2(scored)
+    split.release()
+    return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, r2))
 
 
 def mlp_epoch_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training loss after each of the 10 epochs."""
     split = split_features(coded_feature_table(spark, tables_dir))
     _, network, _ = fit_separate(split)
+    split.release()
     rows = [(i + 1, float(v)) for i, v in enumerate(network.loss_curve)]
     return spark.createDataFrame(rows, "epoch int, loss double")
 
@@ -183,6 +191,7 @@ def train_and_score_chained_model(spark: SparkSession, tables_dir: str, experime
     """Fit scaler + MLP as one model, save it whole and log the run."""
     runs = fresh_run_log(spark, read_runs(spark, tables_dir))
     split, run_id, path, r2 = chained_run(spark, tables_dir, runs, experiment)
+    split.release()
     return _one_row(
         spark, "run_id string, experiment string, model_path string, n_train bigint, n_test bigint, r2 double",
         (run_id, experiment, path, split.n_train, split.n_test, r2),
@@ -195,9 +204,10 @@ def train_deep_long_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, scored = fit_chained(split, DEEP_HIDDEN, DEEP_EPOCHS, syncEvery=10)
     model.write().save(new_path(spark, "models"))
     epochs_run = len(model.stages[-1].loss_curve)
+    r2 = holdout_r2(scored)
+    split.release()
     return _one_row(
-        spark, "n_train bigint, n_test bigint, epochs_run int, r2 double",
-        (split.n_train, split.n_test, epochs_run, holdout_r2(scored)),
+        spark, "n_train bigint, n_test bigint, epochs_run int, r2 double", (split.n_train, split.n_test, epochs_run, r2)
     )
 
 
@@ -214,6 +224,7 @@ def score_latest_logged_model(spark: SparkSession, tables_dir: str, experiment:
     split, _, _, _ = chained_run(spark, tables_dir, runs, experiment)
     _, path, _ = latest_model(runs, experiment)
     model = PipelineModel.load(path)
+    split.release()
     scored = model.transform(split.test)
     return scored.select(
         "prediction", F.col(LABEL).alias("Reel"), F.pow(F.col(LABEL) - F.col("prediction"), 2).alias("square_diff_true_pred")
@@ -229,24 +240,26 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     reloaded = PipelineModel.load(path)
     first = model.transform(split.test).withColumnRenamed("prediction", "__before").drop("features")
     both = reloaded.transform(first)
-    return both.agg(
+    row = both.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.coalesce(F.max(F.abs(F.col("prediction") - F.col("__before"))), F.lit(0.0)).alias("max_abs_diff"),
-    )
+    ).first()
+    split.release()
+    return _one_row(spark, "n_rows bigint, max_abs_diff double", (row["n_rows"], row["max_abs_diff"]))
 
 
 def batch_score_all_facts(spark: SparkSession, tables_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
     """Score every fact row with the latest finished run's model and write the predictions."""
     runs = fresh_run_log(spark, read_runs(spark, tables_dir))
-    chained_run(spark, tables_dir, runs, experiment)
+    split, _, _, _ = chained_run(spark, tables_dir, runs, experiment)
     _, path, _ = latest_model(runs, experiment)
     model = PipelineModel.load(path)
-    features = coded_feature_table(spark, tables_dir)
-    scored = model.transform(features).select(
+    scored = model.transform(split.source).select(
         F.col("_id_key").alias("key"), F.col("_id_date").alias("date"), "prediction"
     )
     out = new_path(spark, "predictions")
     scored.write.parquet(out)
+    split.release()
     return spark.read.parquet(out)
 
 
@@ -265,6 +278,7 @@ def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str) -> Da
         ("separate", first.n_train, first.n_test, holdout_r2(scored)),
         ("chained", second.n_train, second.n_test, holdout_r2(chained_scored)),
     ]
+    features.unpersist()
     return spark.createDataFrame(rows, "fit string, n_train bigint, n_test bigint, r2 double")
 
 
@@ -272,7 +286,9 @@ def regression_last_value(facts: DataFrame, survey: DataFrame) -> tuple[Split, f
     features = cached_features(with_split_hash(features_codes(facts, survey, keep=ID_COLUMNS, mode="last_zero")))
     split = split_features(features)
     _, _, scored = fit_separate(split)
-    return split, holdout_r2(scored)
+    r2 = holdout_r2(scored)
+    split.release()
+    return split, r2
 
 
 def mask_regression_last_value_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +319,9 @@ def mask_regression_one_hot_logged(spark: SparkSession, tables_dir: str, experim
     save_and_log(model, runs, experiment, started, split, HIDDEN, EPOCHS, holdout_r2(scored))
     _, path, _ = latest_model(runs, experiment)
     rescored = PipelineModel.load(path).transform(split.test)
-    return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, holdout_r2(rescored)))
+    r2 = holdout_r2(rescored)
+    split.release()
+    return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, r2))
 
 
 # Weights of the small fixed network: inputs (new_deceased, stringency_index / 100).
