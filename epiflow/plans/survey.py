@@ -156,3 +156,43 @@ long AS (SELECT * FROM r UNPIVOT INCLUDE NULLS (v FOR country IN (COLUMNS(* EXCL
 SELECT d AS "DateTime", country, max(CASE WHEN isnan(v) THEN NULL ELSE v END)::DOUBLE AS percent_wearing_mask
 FROM long GROUP BY d, country
 """
+
+_READINGS_LONG_SQL = """
+WITH r AS (SELECT strptime(date_time, '%Y-%m-%d %H:%M:%S') AS ts, CAST(strptime(date_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS d,
+                  * EXCLUDE (date_time) FROM mask_survey),
+long AS (SELECT ts, d, country, CASE WHEN isnan(v) THEN NULL ELSE v END AS v
+         FROM r UNPIVOT INCLUDE NULLS (v FOR country IN (COLUMNS(* EXCLUDE (ts, d)))))
+"""
+
+PREPARE_SURVEY_LAST_ZERO_SQL = _READINGS_LONG_SQL + """
+, last AS (SELECT d, country, arg_max(v, (ts, v)) AS v FROM long WHERE v IS NOT NULL GROUP BY d, country),
+cal AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM r),
+names AS (SELECT DISTINCT country FROM long)
+SELECT cal.d AS "DateTime", names.country, coalesce(last.v, 0)::DOUBLE AS percent_wearing_mask
+FROM cal CROSS JOIN names LEFT JOIN last ON last.d = cal.d AND last.country = names.country
+"""
+
+SURVEY_COVERAGE_BY_COUNTRY_SQL = _READINGS_LONG_SQL + """
+SELECT country, count(v)::BIGINT AS readings,
+       count(DISTINCT CASE WHEN v IS NOT NULL THEN d END)::BIGINT AS observed_days,
+       min(CASE WHEN v IS NOT NULL THEN d END) AS first_day, max(CASE WHEN v IS NOT NULL THEN d END) AS last_day,
+       avg(v)::DOUBLE AS mean_percent
+FROM long GROUP BY country
+"""
+
+SURVEY_MONTHLY_AVERAGE_SQL = "WITH p AS (" + PREPARE_SURVEY_MAX_PAD_SQL + """)
+SELECT country, strftime("DateTime", '%Y-%m') AS month, count(*)::BIGINT AS days,
+       avg(percent_wearing_mask)::DOUBLE AS mean_percent, max(percent_wearing_mask)::DOUBLE AS max_percent
+FROM p GROUP BY 1, 2
+"""
+
+SURVEY_PARSE_TIMESTAMPS_SQL = """
+SELECT date_time, strptime(date_time, '%Y-%m-%d %H:%M:%S') AS reading_ts,
+       CAST(strptime(date_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS day
+FROM mask_survey
+"""
+
+SURVEY_EARLIEST_READINGS_SQL = """
+SELECT (row_number() OVER (ORDER BY date_time))::INTEGER AS position, date_time
+FROM mask_survey ORDER BY date_time LIMIT 5
+"""
