@@ -167,3 +167,55 @@ def test_csv_reading_follows_the_header(spark):
     assert [tuple(r) for r in ra][1] == ("2020-01-02 00:00:00", None, 2.0)
     assert math.isnan(ra[0]["y"]) and math.isnan(rb[0]["y"])
     assert [tuple(r) for r in ra][1] == [tuple(r) for r in rb][1]
+
+
+def test_apply_elementwise_formats_like_the_builtin(spark):
+    import datetime as dt
+
+    from epiflow.functions.dates import format_date
+    from epiflow.functions.udf import apply_elementwise
+
+    df = spark.createDataFrame([(dt.date(2021, 3, 4),), (None,)], "d date")
+    got = df.select(
+        apply_elementwise(F.col("d"), lambda v: v.strftime("%Y%m%d"), T.StringType()).alias("py"),
+        format_date(F.col("d")).alias("jvm"),
+    ).collect()
+    assert [(r.py, r.jvm) for r in got] == [("20210304", "20210304"), (None, None)]
+
+
+def test_small_table_operators(spark):
+    from pyspark import StorageLevel
+
+    from epiflow.operators.aggregates import global_sum_mean, row_count
+    from epiflow.operators.columns import assign_column, rename_columns, select_features_label
+    from epiflow.operators.joins import align_columns
+    from epiflow.operators.layout import partition_by_time, persist_table, repartition_scaled
+
+    df = spark.createDataFrame([(1, 2.0, "x"), (2, None, "y"), (3, 4.0, "x")], "id int, v double, g string")
+    assert row_count(df).first()["n_rows"] == 3
+    stats = {r.g: (r.n, r.sum, r.mean) for r in global_sum_mean(df, "v", ["g"]).collect()}
+    assert stats == {"x": (2, 6.0, 3.0), "y": (0, None, None)}
+    assert rename_columns(df, {"v": "value"}).columns == ["id", "value", "g"]
+    with pytest.raises(ValueError):
+        rename_columns(df, {"nope": "x"})
+    assert assign_column(df, "w", F.col("id") * 2).first()["w"] == 2
+    feats = select_features_label(df.withColumn("w", F.col("id") * 10), "v", exclude=["g"]).first()
+    assert feats["features"] == [1.0, 10.0] and feats["g"] == "x" and feats["v"] == 2.0
+    other = spark.createDataFrame([(1, "a"), (4, "b")], "id int, t string")
+    assert align_columns(df, other, ["id"]).count() == 4
+    ranged = partition_by_time(df, "id", 2)
+    assert ranged.rdd.getNumPartitions() == 2
+    assert [r.id for r in ranged.collect()] == [1, 2, 3]
+    assert repartition_scaled(df.repartition(2), 2.0).rdd.getNumPartitions() == 4
+    kept = persist_table(df)
+    assert kept.storageLevel == StorageLevel.MEMORY_AND_DISK
+    kept.unpersist()
+
+
+def test_csv_with_listed_null_tokens(spark):
+    folder = tempfile.mkdtemp(prefix="epiflow-csv-")
+    path = os.path.join(folder, "t.csv")
+    with open(path, "w") as fh:
+        fh.write("code,value\nNA,1\nn/a,\n-,3\n")
+    df = read_csv(spark, path, ",", null_tokens=("", "n/a", "-"), overrides={"code": T.StringType()})
+    assert [tuple(r) for r in df.collect()] == [("NA", 1), (None, None), (None, 3)]
