@@ -114,3 +114,13 @@ def test_scaler_blocks_reach_the_network(spark):
     net = model.stages[-1]
     assert net.getOrDefault(net.numFeatures) == 4 and net.blocks().sizes == [3]
     assert model.transform(df).where("prediction IS NULL").count() == 0
+
+
+def test_streamed_epoch_sees_every_row_once():
+    rng = np.random.default_rng(0)
+    d, hidden = 3, [4]
+    w = network.init_parameters(d, hidden, 0)
+    adam = network.AdamState.zeros(w.size)
+    chunks = [(rng.normal(size=(n, d)), rng.normal(size=n)) for n in (130, 7, 410)]
+    total, seen = network.run_epoch_stream(w, adam, iter(chunks), d, hidden, batch_size=200, alpha=1e-4, rng=rng)
+    assert seen == 547 and adam.t == 3 and total > 0
