@@ -15,9 +15,18 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows."""
-    n = df.count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)
+    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
+
+    The side is cached while it is counted, so the count and the broadcast do
+    not compute it twice; a side above the bound is released again and the
+    join falls back to shuffling both sides.
+    """
+    kept = df.persist()
+    n = kept.count()
+    if n <= max_rows:
+        return F.broadcast(kept), True
+    kept.unpersist()
+    return df, False
 
 
 def left_join_multi_key(
