@@ -219,3 +219,22 @@ def test_csv_with_listed_null_tokens(spark):
         fh.write("code,value\nNA,1\nn/a,\n-,3\n")
     df = read_csv(spark, path, ",", null_tokens=("", "n/a", "-"), overrides={"code": T.StringType()})
     assert [tuple(r) for r in df.collect()] == [("NA", 1), (None, None), (None, 3)]
+
+
+def test_time_parsing_rules(spark):
+    from epiflow.functions.dates import parse_day_or_timestamp, parse_timestamp, truncate_to_day
+
+    df = spark.createDataFrame([("2020-03-02 23:59:59",), ("2020-03-02",)], "t string")
+    rows = df.select(parse_day_or_timestamp(F.col("t")).alias("ts")).collect()
+    assert [str(r.ts) for r in rows] == ["2020-03-02 23:59:59", "2020-03-02 00:00:00"]
+    day = df.limit(1).select(truncate_to_day(parse_timestamp(F.col("t"))).alias("d")).first()["d"]
+    assert str(day) == "2020-03-02"
+    with pytest.raises(Exception):
+        df.select(parse_timestamp(F.col("t"))).collect()
+
+
+def test_sort_puts_nulls_last(spark):
+    from epiflow.operators.ordering import sort_by
+
+    df = spark.createDataFrame([(None,), (2,), (1,)], "v int")
+    assert [r.v for r in sort_by(df, ["v"]).collect()] == [1, 2, None]
