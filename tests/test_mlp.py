@@ -124,3 +124,12 @@ def test_streamed_epoch_sees_every_row_once():
     chunks = [(rng.normal(size=(n, d)), rng.normal(size=n)) for n in (130, 7, 410)]
     total, seen = network.run_epoch_stream(w, adam, iter(chunks), d, hidden, batch_size=200, alpha=1e-4, rng=rng)
     assert seen == 547 and adam.t == 3 and total > 0
+
+
+def test_many_shards_combine_on_the_executors(spark):
+    df = _toy(spark, 400)
+    scaled = StandardScaler(inputCols=["a", "b"], outputCol="features").fit(df).transform(df)
+    est = MLPRegressor(hiddenLayers=[4], maxIter=2, seed=3, numShards=70, labelCol="label")
+    first, second = est.fit(scaled), est.fit(scaled)
+    assert len(first.loss_curve) == 2 and np.isfinite(first.loss_curve).all()
+    assert np.array_equal(first.weights, second.weights)
