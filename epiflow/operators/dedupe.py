@@ -4,6 +4,11 @@ Copies of a fact row are identical, so one row per (key, date) is kept. When the
 next step groups by some columns, the rows are shuffled once on those columns and
 deduplicated on (those columns + key, date) inside each partition; the grouping
 then reuses the same partitioning instead of shuffling again.
+
+Cluster only on columns whose groups stay small (a location, a country and day):
+a shuffle has no map-side combine, so clustering on a hot key alone (a country
+with a third of the rows) would put that key in one task. For such groupings
+deduplicate on (key, date) and let the aggregation pre-combine in every task.
 """
 
 from __future__ import annotations

@@ -233,9 +233,14 @@ FROM covid_facts WHERE new_confirmed < 0
 
 
 def top_countries_by_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten countries with the largest first-level-region totals (a top-k)."""
+    """The ten countries with the largest first-level-region totals (a top-k).
+
+    Copies are removed by a shuffle on (key, date), which spreads every country
+    over the cluster; the per-country totals are then partial sums per task, so
+    a country holding a third of the rows never lands in one task.
+    """
     facts = _level(read_facts(spark, tables_dir), 1).select("key", "date", "country_name", LABEL)
-    once = distinct_rows(facts, cluster_by=["country_name"])
+    once = distinct_rows(facts)
     totals = (
         once.groupBy("country_name")
         .agg(F.sum(F.col(LABEL)).alias("total"), F.count(F.col(LABEL)).alias("n"))
