@@ -21,6 +21,7 @@ from epiflow.sources.tables import read_facts, read_survey
 
 
 def country_encoder(facts: DataFrame):
+    """Fit the country vocabulary (distinct names in code-point order)."""
     return LabelEncoder(inputCol="country_name", outputCol="code").fit(facts)
 
 
@@ -95,6 +96,7 @@ def features_codes(facts: DataFrame, survey: DataFrame, keep: Sequence[str] = ()
 
 
 def build_features_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched facts, numeric: country and day as integer codes, nulls zeroed before encoding."""
     return features_codes(read_facts(spark, tables_dir), read_survey(spark, tables_dir))
 
 
@@ -108,4 +110,5 @@ def encode_one_hot(enriched: DataFrame) -> DataFrame:
 
 
 def build_features_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched facts, numeric: one 0/1 column per distinct country and day, nulls zeroed after encoding."""
     return encode_one_hot(enrich_facts(spark, tables_dir))

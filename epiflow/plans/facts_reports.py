@@ -88,6 +88,7 @@ def region_daily(facts: DataFrame, by: str) -> DataFrame:
 
 
 def country_daily_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new cases per country over its first-level regions, copies counted once."""
     daily = region_daily(read_facts(spark, tables_dir), "country_name")
     return daily.select("country_name", F.col("day").alias("date"), "regions", "reported", LABEL)
 

@@ -67,6 +67,7 @@ class Split:
 
 
 def id_columns(df: DataFrame) -> list[str]:
+    """Columns carried for identity or splitting, never used as features."""
     return [c for c in df.columns if c.startswith("_id_") or c.startswith("__")]
 
 
@@ -102,10 +103,12 @@ def coded_feature_table(spark: SparkSession, tables_dir: str, mode: str = "max_p
 
 
 def regressor(hidden: Sequence[int] = HIDDEN, epochs: int = EPOCHS, seed: int = SEED, **kw) -> MLPRegressor:
+    """The MLP regressor of the jobs: ReLU layers, Adam, batches of 200, L2 1e-4, label new_confirmed."""
     return MLPRegressor(featuresCol="features", labelCol=LABEL, hiddenLayers=list(hidden), maxIter=epochs, seed=seed, **kw)
 
 
 def holdout_r2(scored: DataFrame) -> float | None:
+    """R² of ``prediction`` against the label over the given scored rows."""
     row = scored.agg(r_squared(F.col(LABEL), F.col("prediction")).alias("r2")).first()
     return None if row["r2"] is None else float(row["r2"])
 
@@ -179,6 +182,7 @@ def save_and_log(model: PipelineModel, runs: RunLog, experiment: str, started: d
 
 
 def chained_run(spark: SparkSession, tables_dir: str, runs: RunLog, experiment: str = EXPERIMENT):
+    """Build features, fit the chained model, save it and log the run; returns the split, run id, path and R²."""
     started = dt.datetime.now()
     split = split_features(coded_feature_table(spark, tables_dir))
     model, scored = fit_chained(split)
@@ -212,6 +216,7 @@ def train_deep_long_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_model(runs: RunLog, experiment: str) -> tuple[str, str, float | None]:
+    """Run id, model path and R² of the experiment's latest finished run with a model."""
     row = runs.latest(experiment).first()
     if row is None:
         raise LookupError(f"no finished run with a model for experiment {experiment!r}")
@@ -283,6 +288,7 @@ def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str) -> Da
 
 
 def regression_last_value(facts: DataFrame, survey: DataFrame) -> tuple[Split, float | None]:
+    """Last-reading survey, enrichment, integer codes, exact split and the separate fit; returns split and R²."""
     features = cached_features(with_split_hash(features_codes(facts, survey, keep=ID_COLUMNS, mode="last_zero")))
     split = split_features(features)
     _, _, scored = fit_separate(split)
@@ -332,6 +338,7 @@ FIXED_B2 = 0.5
 
 
 def fixed_network() -> MLPRegressionModel:
+    """The small two-input network with fixed weights, as a fitted model."""
     model = MLPRegressionModel(featuresCol="features", hiddenLayers=[2], numFeatures=2)
     flat = np.concatenate([np.asarray(FIXED_W1).ravel(), FIXED_B1, FIXED_W2, [FIXED_B2]])
     return model.set_weights(flat)

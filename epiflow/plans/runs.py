@@ -9,6 +9,7 @@ from epiflow.sources.tables import read_runs
 
 
 def latest_run_per_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per experiment, the latest finished run that has a stored model."""
     return latest_finished_runs(read_runs(spark, tables_dir))
 
 
@@ -20,6 +21,7 @@ FROM model_runs WHERE status = 'FINISHED' AND model_path IS NOT NULL GROUP BY ex
 
 
 def run_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per experiment: runs by status, best finished R² and its run, latest start."""
     return run_history(read_runs(spark, tables_dir))
 
 

@@ -68,6 +68,7 @@ def read_survey_file(spark: SparkSession, path: str, sep: str = ";") -> DataFram
 
 
 def prepare_survey_max_pad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey as one row per calendar day and country: daily maximum, empty days padded, nulls as 0."""
     return survey_max_pad(read_survey(spark, tables_dir))
 
 
@@ -77,6 +78,7 @@ def prepare_survey_max_pad_file(spark: SparkSession, path: str, sep: str = ";")
 
 
 def prepare_survey_last_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey as one row per calendar day and country: each day's last reading, empty days 0."""
     return survey_last_zero(read_survey(spark, tables_dir))
 
 
@@ -112,6 +114,7 @@ def survey_coverage(survey: DataFrame, time_column: str = SURVEY_TIME_COLUMN) ->
 
 
 def survey_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey column: readings, observed days, first and last such day, mean value."""
     return survey_coverage(read_survey(spark, tables_dir))
 
 
@@ -128,6 +131,7 @@ def survey_sample_rows(spark: SparkSession, tables_dir: str, seed: int = 42) ->
 
 
 def survey_monthly(padded: DataFrame) -> DataFrame:
+    """Days, mean and maximum of a padded daily survey per country and month."""
     return padded.groupBy(COUNTRY, F.date_format(DAY, "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         F.avg(VALUE).alias("mean_percent"),
@@ -136,6 +140,7 @@ def survey_monthly(padded: DataFrame) -> DataFrame:
 
 
 def survey_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The max-and-pad daily survey averaged per country and calendar month."""
     return survey_monthly(prepare_survey_max_pad(spark, tables_dir))
 
 

@@ -33,6 +33,7 @@ LABEL = "new_confirmed"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -57,18 +58,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily fact table (one row per location and day, copies possible)."""
     return read_table(spark, tables_dir, FACTS)
 
 
 def read_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide mask-wearing survey (one row per reading)."""
     return read_table(spark, tables_dir, SURVEY)
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines of the delivered feed files."""
     return read_table(spark, tables_dir, FEED)
 
 
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported training run log."""
     return read_table(spark, tables_dir, RUNS)
 
 

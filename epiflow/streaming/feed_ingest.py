@@ -63,4 +63,5 @@ def run_feed_ingest(spark: SparkSession, source: str, good_path: str, bad_path:
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The rows committed so far by a feed-ingest sink."""
     return spark.read.parquet(path)
