@@ -42,21 +42,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an under-partitioned scan over the cluster's cores.
-
-    A table held in a few large row groups is scanned by as few tasks; when the
-    scan has fewer partitions than the default parallelism, its rows are dealt
-    round-robin so that the row-wise work after the scan runs on every core.
-    The check reads only file metadata, and a table of many files already has
-    enough partitions, so large inputs are left exactly as they are.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily fact table (one row per location and day, copies possible)."""
     return read_table(spark, tables_dir, FACTS)
