@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from epiflow.functions.dates import format_date
 from epiflow.ml.encoders import LabelEncoder, one_hot_expand
 from epiflow.operators.columns import fill_nulls
-from epiflow.plans.enrich import enrich, enrich_facts
+from epiflow.plans.enrich import ENRICH_FACTS_SQL, enrich, enrich_facts
 from epiflow.plans.survey import survey_last_zero, survey_max_pad
 from epiflow.sources.tables import read_facts, read_survey
 
@@ -95,6 +95,18 @@ def features_codes(facts: DataFrame, survey: DataFrame, keep: Sequence[str] = ()
     return encode_codes(enrich(facts, daily, keep=keep), vocabulary_source=facts)
 
 
+BUILD_FEATURES_CODES_SQL = (
+    "WITH e AS (" + ENRICH_FACTS_SQL + """),
+cv AS (SELECT country_name, (dense_rank() OVER (ORDER BY country_name) - 1)::BIGINT AS code
+       FROM (SELECT DISTINCT country_name FROM covid_facts)),
+dv AS (SELECT d, (dense_rank() OVER (ORDER BY d) - 1)::BIGINT AS code
+       FROM (SELECT DISTINCT strftime(CAST(date AS DATE), '%Y%m%d') AS d FROM covid_facts))
+SELECT dv.code AS date, cv.code AS country_name, e.* EXCLUDE (date, country_name)
+FROM e JOIN cv ON cv.country_name = e.country_name JOIN dv ON dv.d = strftime(e.date, '%Y%m%d')
+"""
+)
+
+
 def build_features_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched facts, numeric: country and day as integer codes, nulls zeroed before encoding."""
     return features_codes(read_facts(spark, tables_dir), read_survey(spark, tables_dir))

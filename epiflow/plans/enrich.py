@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from epiflow.functions.text import fold_name
 from epiflow.operators.columns import drop_columns, fill_nulls
 from epiflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_multi_key
-from epiflow.plans.survey import COUNTRY, DAY, survey_last_zero, survey_max_pad
+from epiflow.plans.survey import (
+    COUNTRY,
+    DAY,
+    PREPARE_SURVEY_LAST_ZERO_SQL,
+    PREPARE_SURVEY_MAX_PAD_SQL,
+    survey_last_zero,
+    survey_max_pad,
+)
 from epiflow.sources.tables import FACT_ID_COLUMNS, read_facts, read_survey
 
 
@@ -68,3 +75,28 @@ def read_facts_file(spark: SparkSession, path: str, sep: str = ",", sampling_rat
     inferred = infer_schema(spark, path, sep, sampling_ratio)
     overrides = {c: T.StringType() for c in FACT_TEXT_COLUMNS if c in inferred.fieldNames()}
     return read_csv(spark, path, sep, overrides=overrides, sampling_ratio=sampling_ratio, null_tokens=("",))
+
+
+def _enriched_sql(padded_survey_sql: str) -> str:
+    """Expected result of the enrichment over a given daily-survey query, for DuckDB."""
+    return (
+        "WITH p AS (" + padded_survey_sql + """),
+f AS (SELECT * EXCLUDE (key, country_code, subregion1_code, subregion1_name, subregion2_code, subregion2_name,
+                        locality_code, locality_name, iso_3166_1_alpha_2, iso_3166_1_alpha_3, aggregation_level,
+                        wikidata, datacommons)
+      FROM covid_facts),
+j AS (SELECT f.*, p.percent_wearing_mask AS pwm
+      FROM f LEFT JOIN p
+        ON p.country = replace(strip_accents(lower(replace(replace(f.country_name, 'Ł', 'L'), 'ł', 'l'))), ' ', '_')
+       AND p."DateTime" = CAST(f.date AS DATE))
+SELECT CAST(date AS DATE) AS date, country_name,
+       coalesce(CASE WHEN isnan(COLUMNS(* EXCLUDE (date, country_name, pwm))) THEN NULL
+                     ELSE COLUMNS(* EXCLUDE (date, country_name, pwm)) END, 0),
+       coalesce(pwm, 0)::DOUBLE AS percent_wearing_mask
+FROM j
+"""
+    )
+
+
+ENRICH_FACTS_SQL = _enriched_sql(PREPARE_SURVEY_MAX_PAD_SQL)
+ENRICH_FACTS_LAST_MODE_SQL = _enriched_sql(PREPARE_SURVEY_LAST_ZERO_SQL)
