@@ -338,3 +338,18 @@ def approx_label_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select(
         "country_name", "n_label", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+FACTS_NULL_PROFILE_SQL = """
+WITH nulls AS (SELECT count(*) - count(COLUMNS(*)) FROM covid_facts),
+nans AS (SELECT count_if(isnan(COLUMNS(* EXCLUDE (key, date, country_code, country_name, subregion1_code, subregion1_name,
+                                                  subregion2_code, subregion2_name, locality_code, locality_name,
+                                                  iso_3166_1_alpha_2, iso_3166_1_alpha_3, aggregation_level, wikidata,
+                                                  datacommons))))
+         FROM covid_facts),
+nl AS (SELECT * FROM nulls UNPIVOT (n_null FOR column_name IN (COLUMNS(*)))),
+nn AS (SELECT * FROM nans UNPIVOT (n_nan FOR column_name IN (COLUMNS(*))))
+SELECT nl.column_name, (SELECT count(*) FROM covid_facts)::BIGINT AS n_rows, nl.n_null::BIGINT AS n_null,
+       coalesce(nn.n_nan, 0)::BIGINT AS n_nan
+FROM nl LEFT JOIN nn USING (column_name)
+"""
