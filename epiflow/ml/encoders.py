@@ -9,6 +9,8 @@ when its (known) size is within the broadcast bound.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -40,7 +42,7 @@ class LabelEncoder(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable,
         if not isinstance(dtype, (T.StringType, T.NumericType, T.BooleanType)):
             raise TypeError(f"cannot encode values of type {dtype.simpleString()}")
         distinct = dataset.select(c.alias("v")).where(F.col("v").isNotNull()).distinct()
-        labels = [r["v"] for r in distinct.orderBy("v").collect()]
+        labels = sorted((r["v"] for r in distinct.collect()), key=_native_order)
         model = LabelEncoderModel(
             inputCol=self.getInputCol(), outputCol=self.getOutputCol(), labels=labels, labelType=dtype.simpleString()
         )
@@ -83,6 +85,14 @@ class LabelEncoderModel(Model, HasInputCol, HasOutputCol, _HasLabels, DefaultPar
         )
 
 
+def _native_order(v):
+    """Spark's ascending order for one type: code points for text (the order of
+    UTF-8 bytes), numbers by value with NaN last."""
+    if isinstance(v, float) and math.isnan(v):
+        return (1, 0.0)
+    return (0, v)
+
+
 def _ordered(columns: list[str], out: str) -> list[str]:
     return columns if out in columns else [*columns, out]
 
