@@ -45,3 +45,8 @@ def to_day(text: Column) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.date_trunc("week", day).cast("date")
+
+
+def day_of_text(text: Column) -> Column:
+    """``yyyy-MM-dd`` text to a date; malformed text gives null instead of failing the job."""
+    return text.try_cast("date")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.functions.dates import format_date
+from epiflow.functions.dates import day_of_text, format_date
 from epiflow.ml.encoders import LabelEncoder, one_hot_expand
 from epiflow.operators.columns import fill_nulls
 from epiflow.plans.enrich import ENRICH_FACTS_SQL, enrich, enrich_facts
@@ -39,7 +39,7 @@ FROM (SELECT DISTINCT country_name FROM covid_facts WHERE country_name IS NOT NU
 
 def label_encode_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reported day with its yyyyMMdd text and its rank in date order."""
-    days = read_facts(spark, tables_dir).select(format_date(F.to_date("date")).alias("yyyymmdd"))
+    days = read_facts(spark, tables_dir).select(format_date(day_of_text(F.col("date"))).alias("yyyymmdd"))
     model = LabelEncoder(inputCol="yyyymmdd", outputCol="code").fit(days)
     vocab = model.vocabulary(spark, "yyyymmdd", "code")
     return vocab.select(F.to_date("yyyymmdd", "yyyyMMdd").alias("date"), "yyyymmdd", "code")
@@ -81,7 +81,7 @@ def encode_codes_sized(enriched: DataFrame, vocabulary_source: DataFrame | None
     """
     with_text = enriched.withColumn("date", format_date(F.col("date")))
     source = with_text if vocabulary_source is None else vocabulary_source.select(
-        "country_name", format_date(F.to_date("date")).alias("date")
+        "country_name", format_date(day_of_text(F.col("date"))).alias("date")
     )
     countries = LabelEncoder(inputCol="country_name", outputCol="country_name").fit(source.select("country_name"))
     days = LabelEncoder(inputCol="date", outputCol="date").fit(source.select("date"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiflow.functions.dates import day_of_text
 from epiflow.functions.text import fold_name
 from epiflow.operators.columns import drop_columns, fill_nulls
 from epiflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_multi_key
@@ -39,7 +40,7 @@ def enrich(
     named in ``keep`` (e.g. ``key``) are carried as ``_id_<name>`` beside the result.
     """
     carried = [F.col(k).alias(f"_id_{k}") for k in keep]
-    left = facts.select("*", *carried).withColumn("date", F.to_date("date"))
+    left = facts.select("*", *carried).withColumn("date", day_of_text(F.col("date")))
     joined = left_join_multi_key(
         left,
         survey_long,

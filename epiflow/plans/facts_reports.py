@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiflow.functions.dates import is_calendar_day, week_start
+from epiflow.functions.dates import day_of_text, is_calendar_day, week_start
 from epiflow.operators.aggregates import sum_squared_deviations
 from epiflow.operators.dedupe import distinct_rows
 from epiflow.sources.tables import LABEL, read_facts
@@ -78,7 +78,7 @@ def _level(facts: DataFrame, level: int) -> DataFrame:
 
 def region_daily(facts: DataFrame, by: str) -> DataFrame:
     """First-level regions summed per (``by``, day), copies counted once."""
-    rows = _level(facts, 1).select("key", "date", by, LABEL).withColumn("day", F.to_date("date"))
+    rows = _level(facts, 1).select("key", "date", by, LABEL).withColumn("day", day_of_text(F.col("date")))
     once = distinct_rows(rows, cluster_by=[by, "day"])
     return once.groupBy(by, "day").agg(
         F.count(F.lit(1)).alias("regions"),
@@ -110,7 +110,7 @@ def subregion_rollup_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = read_facts(spark, tables_dir)
     country = (
         _level(facts, 0)
-        .groupBy("country_code", F.to_date("date").alias("day"))
+        .groupBy("country_code", day_of_text(F.col("date")).alias("day"))
         .agg(F.max(F.col(LABEL)).alias("country_new_confirmed"))
     )
     regions = region_daily(facts, "country_code").select(
@@ -146,7 +146,7 @@ def rolling_7day_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     the date span however hot a country is.
     """
     facts = read_facts(spark, tables_dir).select("key", "date", LABEL)
-    once = distinct_rows(facts.withColumn("day", F.to_date("date")), cluster_by=["key"])
+    once = distinct_rows(facts.withColumn("day", day_of_text(F.col("date"))), cluster_by=["key"])
     w = Window.partitionBy("key").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     reported = F.count(F.col(LABEL)).over(w)
     total = F.sum(F.col(LABEL)).over(w)
@@ -171,7 +171,7 @@ WINDOW w AS (PARTITION BY key ORDER BY d RANGE BETWEEN INTERVAL 6 DAYS PRECEDING
 def country_weekly_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly new cases per 100,000 people from the country-level rows."""
     facts = _level(read_facts(spark, tables_dir), 0).select("key", "date", "country_code", LABEL, "population")
-    weekly = facts.withColumn("week_start", week_start(F.to_date("date")))
+    weekly = facts.withColumn("week_start", week_start(day_of_text(F.col("date"))))
     once = distinct_rows(weekly, cluster_by=["country_code", "week_start"])
     agg = once.groupBy("country_code", "week_start").agg(
         F.count(F.lit(1)).cast("int").alias("days"),
@@ -223,7 +223,7 @@ def negative_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = read_facts(spark, tables_dir).where(F.col(LABEL) < 0)
     once = distinct_rows(facts.select("key", "date", "country_name", "aggregation_level", LABEL))
     return once.select(
-        "key", F.to_date("date").alias("date"), "country_name", "aggregation_level", LABEL
+        "key", day_of_text(F.col("date")).alias("date"), "country_name", "aggregation_level", LABEL
     )
 
 
@@ -325,7 +325,7 @@ def approx_distinct_locations_by_country(spark: SparkSession, tables_dir: str) -
 def approx_daily_reporting_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct reporting locations per day."""
     facts = read_facts(spark, tables_dir)
-    return facts.groupBy(F.to_date("date").alias("date")).agg(
+    return facts.groupBy(day_of_text(F.col("date")).alias("date")).agg(
         F.approx_count_distinct("key", 0.01).cast("bigint").alias("approx_locations")
     )
 
