@@ -31,10 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster needs shared storage for checkpoints"
         )
-    path = tempfile.mkdtemp(prefix="epiflow-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="epiflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_path(spark: SparkSession, kind: str) -> str:
