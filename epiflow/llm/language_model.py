@@ -14,9 +14,9 @@ length can exist. On a corpus of fewer tokens every n-gram has a level.
 from __future__ import annotations
 
 import math
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from epiflow.llm.texts import held_out, lower_words, map_batches, text_bytes
 from epiflow.operators.layout import write_and_reread
-from epiflow.session import ship_library
 from epiflow.sources.tables import read_table
 
 FOLDS = 7
@@ -32,12 +31,14 @@ FOLDS = 7
 END = b" "
 RESOLUTION = 2.0**-26
 BITS_PER_ENTRY, PROBES = 12, 4
-# The filter is built in this many parts, each by one task.
+# The filter has this many parts, each built on its own. Pairs are summed in groups
+# of about GROUP_PAIRS keys, one or more to a part.
 PARTS = 1024
+GROUP_PAIRS = 1_000_000
 # Weight of the word's own frequency against the counts that follow a word.
 BACKOFF = 40.0
 # The most frequent words, at most this many and this long, are counted in place; the rest meet their counts in a join.
-HEAD_WORDS, HEAD_BYTES = 400_000, 64
+HEAD_WORDS, HEAD_BYTES = 700_000, 64
 FLUSH_WORDS, FLUSH_PAIRS = 400_000, 3_000_000
 MIX, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -58,7 +59,7 @@ class Vocabulary(dict):
         """Numbers of all tokens, and how many each text has."""
         words = [[*lower_words(t), END] for t in texts]
         lengths = np.array([len(w) for w in words], np.int64)
-        return np.fromiter((self[w] for own in words for w in own), np.int64, lengths.sum()), lengths
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum()), lengths
 
 
 def pair_keys(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -69,7 +70,7 @@ def pair_keys(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-def slices(batches, rows: int = 500):
+def slices(batches, rows: int = 1500):
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
@@ -93,24 +94,47 @@ def count_words(batches):
     yield flush()
 
 
-def count_pairs(batches):
-    """Counts of the word pairs' keys, summed within the task as far as memory allows."""
-    waiting, size = [], 0
+def part_of(keys: np.ndarray) -> np.ndarray:
+    """The part of the filter that a key belongs to: its upper ten bits."""
+    return (keys >> np.uint64(54)).astype(np.int64)
 
-    def flush():
-        keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
+def packed_groups(keys: np.ndarray, counts: np.ndarray, split: int) -> pa.RecordBatch:
+    """Keys and counts packed into one row for each group: ``split`` groups make a part."""
+    group = part_of(keys) * split + (keys % np.uint64(split)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    groups, first = np.unique(group[order], return_index=True)
+    ends = [*first[1:], len(order)]
+    keys, counts = keys[order], counts[order].astype(np.int64)
+    columns = [[x[a:b].tobytes() for a, b in zip(first, ends)] for x in (keys, counts)]
+    return pa.RecordBatch.from_arrays([pa.array(groups), *(pa.array(c, pa.binary()) for c in columns)], ["part", "packed", "counts"])
+
+
+def count_pairs(batches, split: int):
+    """Counts of the word pairs' keys, summed within the task as far as memory allows."""
+    waiting, size = [], 0
     for batch in slices(batches):
         vocabulary = Vocabulary()
         numbers, lengths = vocabulary.tokens(text_bytes(batch))
         waiting.append(pair_keys(np.array(vocabulary.hashes, np.uint64)[numbers], lengths))
         size += len(numbers)
         if size > FLUSH_PAIRS:
-            yield flush()
+            yield packed_groups(*np.unique(np.concatenate(waiting), return_counts=True), split)
             waiting, size = [], 0
     if waiting:
-        yield flush()
+        yield packed_groups(*np.unique(np.concatenate(waiting), return_counts=True), split)
+
+
+def sum_group(rows: pa.Table, unit: float, split: int) -> pa.Table:
+    """Whole counts of one group of pairs, of which those that reach the first level go on to their part."""
+    keys, counts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("packed", np.uint64), ("counts", np.int64)))
+    order = np.argsort(keys)
+    keys, first = np.unique(keys[order], return_index=True)
+    sums = np.add.reduceat(counts[order], first)
+    held = sums >= unit
+    part = pa.array([rows.column("part")[0].as_py() // split], pa.int64())
+    packed = [pa.array([x[held].tobytes()], pa.binary()) for x in (keys, sums)]
+    return pa.Table.from_arrays([part, *packed], ["part", "packed", "counts"])
 
 
 def bit_places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int) -> list[np.ndarray]:
@@ -122,16 +146,23 @@ def bit_places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | in
     return [((low + np.uint64(i) * high) % sizes).astype(np.int64) for i in range(PROBES)]
 
 
-def build_part(frame: pd.DataFrame) -> pd.DataFrame:
-    """One part of the filter from the keys and levels that belong to it."""
-    levels = frame["level"].to_numpy()
-    keys = np.repeat(frame["key"].to_numpy().view(np.uint64), levels)
+def build_part(rows: pa.Table, unit: float) -> pa.Table:
+    """One part of the filter from the counts that belong to it."""
+    keys, counts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("packed", np.uint64), ("counts", np.int64)))
+    levels = level_of(counts, unit)
+    keys = np.repeat(keys, levels)
     each = np.arange(len(keys)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
     size = -(-len(keys) * BITS_PER_ENTRY // 64) * 64
     bits = np.zeros(size, bool)
-    for places in bit_places(keys, each, np.uint64(size)):
+    for places in bit_places(keys, each, np.uint64(max(1, size))) if size else ():
         bits[places] = True
-    return pd.DataFrame({"part": [int(frame["part"][0])], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+    packed = np.packbits(bits, bitorder="little").tobytes()
+    return pa.Table.from_arrays([rows.column("part").combine_chunks()[:1], pa.array([packed], pa.binary())], ["part", "bits"])
+
+
+def level_of(counts: np.ndarray, unit: float) -> np.ndarray:
+    """1 for counts from ``unit`` on, 2 from twice that, and so on; 0 below."""
+    return np.where(counts >= unit, np.floor(np.log2(np.maximum(counts, unit) / unit) + 1e-9).astype(np.int64) + 1, 0)
 
 
 class NgramFilter:
@@ -146,7 +177,7 @@ class NgramFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, 0 if the filter doesn't hold it: ask for 1, 2, ... until one is missing."""
         levels, asked = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        part = (keys >> np.uint64(54)).astype(np.int64)
+        part = part_of(keys)
         asked = asked[self.sizes[part] > 1]
         while len(asked):
             own, sizes, offsets = keys[asked], self.sizes[part[asked]], self.offsets[part[asked]]
@@ -180,16 +211,24 @@ class LanguageModel:
         return np.log10((pairs + BACKOFF * alone[numbers]) / (before + BACKOFF))
 
 
+def pack_words(batches):
+    """The words' counts under the keys by which the filter knows them."""
+    for batch in batches:
+        keys = [xxhash.xxh64_intdigest(w, 42) for w in text_bytes(batch, "word")]
+        if keys:
+            yield packed_groups(np.array(keys, np.uint64), batch.column("n").to_numpy(), 1)
+
+
 def train(training: DataFrame, words: DataFrame, tokens: int) -> LanguageModel:
     """Gather the counts of all pairs, put them and the words' into the filter, and collect it (its size is bounded)."""
     unit = max(1.0, tokens * RESOLUTION)
-    pairs = map_batches(training.select("text"), count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    single = words.select(F.xxhash64("word").alias("key"), "n")
+    split = 1 + tokens // (PARTS * GROUP_PAIRS)
+    kind = "part long, packed binary, counts binary"
+    pairs = map_batches(training.select("text"), lambda batches: count_pairs(batches, split), kind)
+    pairs = pairs.groupBy("part").applyInArrow(lambda rows: sum_group(rows, unit, split), kind)
+    single = map_batches(words.where(F.col("n") >= unit), pack_words, kind)
+    parts = pairs.union(single).groupBy("part").applyInArrow(lambda rows: build_part(rows, unit), "part long, bits binary").collect()
     level = F.floor(F.log2(F.col("n") / unit) + 1e-9).cast("int") + 1
-    held = pairs.union(single).where(F.col("n") >= unit)
-    entries = held.select("key", level.alias("level"), F.shiftrightunsigned("key", 54).cast("int").alias("part"))
-    ship_library()
-    parts = entries.groupBy("part").applyInPandas(build_part, "part int, bits binary").collect()
     middle = F.when(F.col("n") >= unit, 1.5 * unit * F.pow(F.lit(2.0), level - 1)).otherwise(0.0)
     # Words seen once, and those below the first level, tell how often an unknown word comes.
     rare = F.when((F.col("n") == 1) | (F.col("n") < unit), F.col("n")).otherwise(0)
