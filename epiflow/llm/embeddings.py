@@ -53,7 +53,7 @@ def choose_pivots(classes: DataFrame) -> np.ndarray:
         if len(chosen) < wanted and all(len(p) != len(unit) or p @ unit < PIVOT_SIMILARITY for p in chosen):
             chosen.append(unit)
     width = max((len(p) for p in chosen), default=0)
-    return np.array([p for p in chosen if len(p) == width]).reshape(-1, width)
+    return np.array([p for p in chosen if len(p) == width]).reshape(len(chosen) and -1, width)
 
 
 def shard_classes(classes: DataFrame, pivots: np.ndarray) -> DataFrame:

@@ -24,6 +24,8 @@ TRIES = 6
 # Documents that are put in order together, and the most such groups.
 GROUP_ROWS, MOST_GROUPS = 2000, 100_000
 QUANTILES = 256
+# Where a document stands among all; one without an id stands last.
+PLACE = f"coalesce(CAST(doc_id AS BIGINT), {-(2**62)}L)"
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -80,7 +82,7 @@ def id_groups(docs: DataFrame) -> tuple[str, DataFrame]:
     id of each group (``place``) and the group that comes before it in descending
     order (``guest``), at most ``MOST_GROUPS`` rows.
     """
-    places = docs.select(PLACE.alias("place"))
+    places = docs.select(F.expr(PLACE).alias("place"))
     fractions = ", ".join(f"{i / QUANTILES}D" for i in range(QUANTILES + 1))
     n, bounds = places.agg(F.count("*"), F.expr(f"approx_percentile(place, array({fractions}), 10000)")).first()
     bounds = sorted(set(bounds or [0]))
@@ -97,9 +99,6 @@ def id_groups(docs: DataFrame) -> tuple[str, DataFrame]:
     return group, tops.select("place", F.coalesce(F.lead("own").over(upward), first).alias("guest"))
 
 
-PLACE = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**62)))
-
-
 def with_next_text(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add columns of the next document in descending ``doc_id``; after the last comes the first.
 
@@ -109,7 +108,7 @@ def with_next_text(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     smallest; rows with one id follow one another by text.
     """
     group, tops = id_groups(docs)
-    df = docs.withColumn("place", PLACE).withColumn("own", F.expr(group))
+    df = docs.withColumn("place", F.expr(PLACE)).withColumn("own", F.expr(group))
     df = df.join(F.broadcast(tops), "place", "left")
     df = df.withColumn("seat", F.explode(F.expr("IF(guest IS NULL, array(named_struct('group', own, 'guest', false)), array(named_struct('group', own, 'guest', false), named_struct('group', guest, 'guest', true)))")))
     down = Window.partitionBy("seat.group").orderBy(F.col("seat.guest"), F.col("place").desc(), F.col("text"))

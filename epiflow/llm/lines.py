@@ -24,7 +24,8 @@ from epiflow.operators.layout import write_and_reread
 from epiflow.sources.tables import read_table
 
 LEAST_WORDS = 50
-DOC_KEY = F.xxhash64("doc_id", "text")
+# Tells rows with one id but different texts apart.
+DOC_KEY = "xxhash64(doc_id, text)"
 
 
 def line_ids(docs: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def line_ids(docs: DataFrame) -> DataFrame:
 
     The ID is a pair of independent 64-bit hashes, so that different lines never meet in practice.
     """
-    lines = docs.select("doc_id", DOC_KEY.alias("doc_key"), F.posexplode(F.split("text", "\n")).alias("line", "own"))
+    lines = docs.select("doc_id", F.expr(DOC_KEY).alias("doc_key"), F.posexplode(F.split("text", "\n")).alias("line", "own"))
     return lines.select(
         "doc_id",
         "doc_key",
@@ -129,7 +130,7 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     gone = later_copies(runs).select(F.col("doc_id").alias("gone_id"), F.col("doc_key").alias("gone_key"), "spans")
     kept = "filter(split(text, '\\n'), (l, i) -> NOT exists(spans, s -> i BETWEEN s.start AND s.stop))"
     columns = [F.expr(f"IF(spans IS NULL, text, array_join({kept}, '\\n'))").alias(c) if c == "text" else docs[c] for c in docs.columns]
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (DOC_KEY == gone["gone_key"]), "left").select(
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.expr(DOC_KEY) == gone["gone_key"]), "left").select(
         *columns, F.coalesce("spans", F.expr("array()")).alias("deleted")
     )
 
