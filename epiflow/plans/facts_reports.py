@@ -79,7 +79,8 @@ def _level(facts: DataFrame, level: int) -> DataFrame:
 def region_daily(facts: DataFrame, by: str) -> DataFrame:
     """First-level regions summed per (``by``, day), copies counted once."""
     rows = _level(facts, 1).select("key", "date", by, LABEL).withColumn("day", day_of_text(F.col("date")))
-    once = distinct_rows(rows, cluster_by=[by, "day"])
+    # Copies meet at their own key and date; a country with many regions is then summed in every task first.
+    once = distinct_rows(rows, cluster_by=["key", "date"])
     return once.groupBy(by, "day").agg(
         F.count(F.lit(1)).alias("regions"),
         F.count(F.col(LABEL)).alias("reported"),

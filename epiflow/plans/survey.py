@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epiflow.functions.dates import parse_timestamp, truncate_to_day
 from epiflow.operators.aggregates import daily_max
@@ -61,10 +62,10 @@ def survey_last_zero(survey: DataFrame, time_column: str = SURVEY_TIME_COLUMN) -
 
 
 def read_survey_file(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read the survey text file: header names the columns; the time stays text."""
-    from pyspark.sql import types as T
-
-    return read_csv(spark, path, sep, overrides={SURVEY_TIME_COLUMN: T.StringType()})
+    """Read the survey text file: the time stays text, every other column of its header is double."""
+    names = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    kinds = [T.StructField(n, T.StringType() if n == SURVEY_TIME_COLUMN else T.DoubleType()) for n in names]
+    return read_csv(spark, path, sep, schema=T.StructType(kinds))
 
 
 def prepare_survey_max_pad(spark: SparkSession, tables_dir: str) -> DataFrame:

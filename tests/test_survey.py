@@ -72,3 +72,23 @@ def test_nan_is_not_a_maximum(spark):
 def test_row_count_is_days_times_columns(survey):
     assert survey_max_pad(survey).count() == 6 * 3
     assert survey_last_zero(survey).count() == 6 * 3
+
+
+def test_survey_file_columns_are_double_even_when_empty(spark, tmp_path):
+    from epiflow.plans import survey
+
+    (tmp_path / "a.csv").write_text("date_time;whole;none\n2021-01-01 10:00:00;10;\n2021-01-02 10:00:00;20;\n")
+    df = survey.read_survey_file(spark, str(tmp_path))
+    assert df.dtypes == [("date_time", "string"), ("whole", "double"), ("none", "double")]
+    assert [tuple(r)[1:] for r in df.orderBy("date_time").collect()] == [(10.0, None), (20.0, None)]
+
+
+def test_every_null_token_counts_with_a_schema(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from epiflow.sources.delimited import read_csv
+
+    (tmp_path / "a.csv").write_text("a,b\n1,NA\n-,x\n,y\n")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    rows = read_csv(spark, str(tmp_path), schema=schema, null_tokens=["", "-", "NA"]).collect()
+    assert {tuple(r) for r in rows} == {(1, None), (None, "x"), (None, "y")}
