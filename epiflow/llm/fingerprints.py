@@ -110,11 +110,12 @@ def with_next_text(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     group, tops = id_groups(docs)
     df = docs.withColumn("place", F.expr(PLACE)).withColumn("own", F.expr(group))
     df = df.join(F.broadcast(tops), "place", "left")
-    df = df.withColumn("seat", F.explode(F.expr("IF(guest IS NULL, array(named_struct('group', own, 'guest', false)), array(named_struct('group', own, 'guest', false), named_struct('group', guest, 'guest', true)))")))
-    down = Window.partitionBy("seat.group").orderBy(F.col("seat.guest"), F.col("place").desc(), F.col("text"))
-    for new, column in columns.items():
-        df = df.withColumn(new, F.lead(column).over(down))
-    return df.where("NOT seat.guest").drop("place", "own", "guest", "seat")
+    seats = """explode(concat(array(named_struct('seat', own, 'is_guest', false)),
+        IF(guest IS NULL, array(), array(named_struct('seat', guest, 'is_guest', true)))))"""
+    df = df.withColumn("seats", F.expr(seats)).select(*docs.columns, "place", "seats.seat", "seats.is_guest")
+    down = Window.partitionBy("seat").orderBy(F.col("is_guest"), F.col("place").desc(), F.col("text"))
+    df = df.select("*", *(F.lead(column).over(down).alias(new) for new, column in columns.items()))
+    return df.where("NOT is_guest").drop("place", "seat", "is_guest")
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
