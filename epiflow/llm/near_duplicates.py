@@ -7,6 +7,11 @@ and share at least ``LEAST_DEPTH`` values are candidates; where a region is
 crowded, neighbours share longer prefixes and the comparison goes deeper by
 itself. Candidates are confirmed on the full shingle sets of their texts.
 
+Neighbours in an order are few, so a text at the edge of a crowded group can miss
+the members that it resembles. An exact pass finds these links: two similar sets
+share at least one of their rarest fifth of shingles, so texts of different
+groups that meet in such a shingle are compared as well.
+
 Sorting by the whole prefix splits a group of thousands of near copies over tasks
 like any other rows.
 """
@@ -18,7 +23,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiflow.llm.components import connected_components
@@ -33,6 +38,8 @@ VALUES = ORDERS * LEAST_DEPTH
 # Neighbours on each side in each order.
 NEIGHBOURS = 3
 CACHED_WORDS = 500_000
+# Cells that count shingles by their hash, in blocks that are summed apart. They only order shingles by rarity.
+CELL_BITS, BLOCK_BITS = 20, 14
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, VALUES), dtype=np.uint64) | np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,6 +145,75 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return map_batches(pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b"), run, "a long, b long")
 
 
+def count_cells(docs: DataFrame, size: int) -> np.ndarray:
+    """How often shingles of all texts fall in each of ``2**CELL_BITS`` cells, as the exponent of two."""
+    block = 1 << BLOCK_BITS
+
+    def count(batches):
+        hashes, counts = WordHashes(), np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for text in text_bytes(batch):
+                np.add.at(counts, shingle_set(text, size, hashes) >> np.uint64(64 - CELL_BITS), 1)
+        parts = [k for k in range(len(counts) // block) if counts[k * block : (k + 1) * block].any()]
+        packed = [counts[k * block : (k + 1) * block].tobytes() for k in parts]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(packed, np.int64)
+        packed = [s.tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
+
+    schema = "part int, counts binary"
+    total = np.zeros(1 << CELL_BITS, np.int64)
+    for row in map_batches(map_batches(docs.select("text"), count, schema).repartition("part"), add, schema).collect():
+        total[row["part"] * block : (row["part"] + 1) * block] = np.frombuffer(row["counts"], np.int64)
+    return np.ceil(np.log2(total + 1)).astype(np.uint8)
+
+
+def rarest_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """``id, n_shingles, rarest``: so many of a text's rarest shingles that similar sets share one of them.
+
+    Sets of fewer than four shingles are similar only to equal ones and are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(count_cells(docs, size))
+
+    def run(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            counts, rarest = [], []
+            for text in text_bytes(batch):
+                shingles = shingle_set(text, size, hashes)
+                order = np.argsort(shared.value[shingles >> np.uint64(64 - CELL_BITS)], kind="stable")
+                needed = -(-SIMILARITY * len(shingles) // 100)
+                counts.append(len(shingles))
+                rarest.append(shingles[order[: len(shingles) - needed + 1]].view(np.int64))
+            columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))]
+            found = pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "rarest"])
+            yield found.filter(pa.array([n >= 4 for n in counts], pa.bool_()))
+
+    own = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    return map_batches(own, run, "id long, n_shingles long, rarest array<long>")
+
+
+def links_between_groups(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """Pairs of components ``a, b`` that hold similar texts. ``groups`` has an ``id, component`` for each distinct set."""
+    spark = docs.sparkSession
+    rows = rarest_shingles(docs, size).join(groups, "id").select("id", "component", "n_shingles", F.explode("rarest").alias("shingle"))
+    same = Window.partitionBy("shingle")
+    rows = rows.withColumn("least", F.min("component").over(same)).withColumn("most", F.max("component").over(same))
+    meeting = write_and_reread(spark, rows.where("least < most").drop("least", "most"), "meeting")
+    one = meeting.toDF("a", "of_a", "n_a", "shingle")
+    two = meeting.toDF("b", "of_b", "n_b", "shingle")
+    pairs = one.join(two, "shingle").where(f"of_a < of_b AND 100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
+    pairs = write_and_reread(spark, pairs.select("a", "b", "of_a", "of_b").distinct(), "pairs")
+    ends = write_and_reread(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ends")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ends, "id", "left_semi").dropDuplicates(["id"])
+    return pairs.join(confirm(pairs, texts, size), ["a", "b"]).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+
+
 def link_documents(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to, itself included.
 
@@ -170,8 +246,12 @@ def link_documents(docs: DataFrame, size: int) -> DataFrame:
     open_pairs = open_pairs.where("coalesce(of_a, a) != coalesce(of_b, b)")
     links = near.select("id", "component").union(confirm(open_pairs, texts, size))
     merged = connected_components(links)
-    of_class = described.select("digest", "doc_id").join(classes.select("digest", "id"), "digest").join(merged, "id", "left")
-    of_doc = of_class.groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("component_id"))
+    groups = classes.select("digest", "id").join(merged, "id", "left").select("digest", "id", F.coalesce("component", "id").alias("component"))
+    groups = write_and_reread(spark, groups, "groups")
+    joined = connected_components(links_between_groups(docs, groups.select("id", "component"), size)).toDF("component", "root")
+    groups = groups.join(joined, "component", "left").select("digest", F.coalesce("root", "component").alias("component"))
+    of_class = described.select("digest", "doc_id").join(groups, "digest")
+    of_doc = of_class.groupBy("doc_id").agg(F.min("component").alias("component_id"))
     return described.join(of_doc, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
