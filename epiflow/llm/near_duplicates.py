@@ -153,7 +153,7 @@ def count_cells(docs: DataFrame, size: int) -> np.ndarray:
         hashes, counts = WordHashes(), np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for text in text_bytes(batch):
-                np.add.at(counts, shingle_set(text, size, hashes) >> np.uint64(64 - CELL_BITS), 1)
+                np.add.at(counts, (shingle_set(text, size, hashes) >> np.uint64(64 - CELL_BITS)).view(np.int64), 1)
         parts = [k for k in range(len(counts) // block) if counts[k * block : (k + 1) * block].any()]
         packed = [counts[k * block : (k + 1) * block].tobytes() for k in parts]
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
@@ -201,13 +201,16 @@ def rarest_shingles(docs: DataFrame, size: int) -> DataFrame:
 def links_between_groups(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
     """Pairs of components ``a, b`` that hold similar texts. ``groups`` has an ``id, component`` for each distinct set."""
     spark = docs.sparkSession
-    rows = rarest_shingles(docs, size).join(groups, "id").select("id", "component", "n_shingles", F.explode("rarest").alias("shingle"))
+    rows = rarest_shingles(docs, size).join(groups, "id")
+    rows = rows.select("id", "component", "n_shingles", F.posexplode("rarest").alias("place", "shingle"))
     same = Window.partitionBy("shingle")
     rows = rows.withColumn("least", F.min("component").over(same)).withColumn("most", F.max("component").over(same))
     meeting = write_and_reread(spark, rows.where("least < most").drop("least", "most"), "meeting")
-    one = meeting.toDF("a", "of_a", "n_a", "shingle")
-    two = meeting.toDF("b", "of_b", "n_b", "shingle")
-    pairs = one.join(two, "shingle").where(f"of_a < of_b AND 100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
+    one = meeting.toDF("a", "of_a", "n_a", "place_a", "shingle")
+    two = meeting.toDF("b", "of_b", "n_b", "place_b", "shingle")
+    # The first shingle in common has all others behind it in both texts, which bounds their number.
+    most = "least(n_a - place_a, n_b - place_b)"
+    pairs = one.join(two, "shingle").where(f"of_a < of_b AND {100 + SIMILARITY} * {most} >= {SIMILARITY} * (n_a + n_b)")
     pairs = write_and_reread(spark, pairs.select("a", "b", "of_a", "of_b").distinct(), "pairs")
     ends = write_and_reread(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ends")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ends, "id", "left_semi").dropDuplicates(["id"])
