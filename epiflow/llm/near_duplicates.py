@@ -135,9 +135,13 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     def run(batches):
         hashes = WordHashes()
         for batch in batches:
-            linked = []
-            for one, other in zip(text_bytes(batch, "text_a"), text_bytes(batch, "text_b")):
-                x, y = shingle_set(one, size, hashes), shingle_set(other, size, hashes)
+            linked, one, other = [], None, None
+            # The join leaves pairs of one text next to each other, so its set is often at hand.
+            for text_a, text_b in zip(text_bytes(batch, "text_a"), text_bytes(batch, "text_b")):
+                if text_a != one:
+                    one, x = text_a, shingle_set(text_a, size, hashes)
+                if text_b != other:
+                    other, y = text_b, shingle_set(text_b, size, hashes)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * shared >= SIMILARITY * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
