@@ -19,15 +19,15 @@ like any other rows.
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiflow.llm.components import connected_components
-from epiflow.llm.texts import lower_words, map_batches, text_bytes
+from epiflow.llm.texts import map_batches, text_bytes
 from epiflow.operators.layout import write_and_reread
 from epiflow.sources.tables import read_table
 
@@ -37,27 +37,68 @@ ORDERS, LEAST_DEPTH, DEPTH = 20, 5, 12
 VALUES = ORDERS * LEAST_DEPTH
 # Neighbours on each side in each order.
 NEIGHBOURS = 3
-CACHED_WORDS = 500_000
+WHITE_SPACE = b" \t\n\v\f\r"
+NEXT_SPACE = re.compile(b"[" + WHITE_SPACE + b"]")
+# Letters hashed at once.
+BLOCK = 1 << 15
 # Cells that count shingles by their hash, in blocks that are summed apart. They only order shingles by rarity.
 CELL_BITS, BLOCK_BITS = 20, 14
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, VALUES), dtype=np.uint64) | np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
+class WordHashes:
+    """64-bit hashes of a text's words, computed for all letters at once.
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+    A word's hash is a polynomial in an odd base over random values of its bytes. With
+    running sums over the text, a word is the difference of two sums, moved to position
+    zero by the base's inverse. Upper-case A-Z have the values of a-z.
+    """
+
+    def __init__(self):
+        values = np.random.default_rng(11).integers(1, 2**63, 257, dtype=np.uint64)
+        self.base = int(values[256]) | 1
+        self.values = values[:256].copy()
+        self.values[ord("A") : ord("Z") + 1] = self.values[ord("a") : ord("z") + 1]
+        self.space = np.zeros(256, bool)
+        self.space[list(WHITE_SPACE)] = True
+        self.grow(2 * BLOCK)
+
+    def grow(self, length: int) -> None:
+        """Powers of the base and of its inverse for so many positions."""
+        self.powers, self.inverses = np.ones(length, np.uint64), np.ones(length, np.uint64)
+        self.powers[1:], self.inverses[1:] = self.base, pow(self.base, -1, 2**64)
+        np.cumprod(self.powers, out=self.powers)
+        np.cumprod(self.inverses, out=self.inverses)
+
+    def of_block(self, text: bytes) -> np.ndarray:
+        """Hashes of the words of a stretch that begins and ends between words."""
+        if len(text) > len(self.powers):
+            self.grow(len(text))
+        letters = np.frombuffer(text, np.uint8)
+        outside = np.ones(len(letters) + 2, bool)
+        outside[1:-1] = self.space[letters]
+        edges = np.flatnonzero(outside[1:] != outside[:-1])
+        sums = np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum(self.values[letters] * self.powers[: len(letters)], out=sums[1:])
+        starts, ends = edges[::2], edges[1::2]
+        return (sums[ends] - sums[starts]) * self.inverses[starts]
+
+    def of(self, text: bytes) -> np.ndarray:
+        """Hashes of all words in order. Long texts are taken in blocks that end at white space."""
+        parts, start = [], 0
+        while len(text) - start > BLOCK:
+            gap = NEXT_SPACE.search(text, start + BLOCK)
+            end = gap.start() if gap else len(text)
+            parts.append(self.of_block(text[start:end]))
+            start = end
+        parts.append(self.of_block(text[start:]))
+        return np.concatenate(parts)
 
 
 def shingle_set(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words; all words as one run if there are fewer."""
-    words = lower_words(text)
-    if len(hashes) > CACHED_WORDS:
-        hashes.clear()
-    own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    own = hashes.of(text)
     if not len(own):
         return own
     size = min(size, len(own))
@@ -66,7 +107,8 @@ def shingle_set(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
         runs = (runs ^ (runs >> np.uint64(29))) * MIX + own[k : len(own) - size + 1 + k]
     runs ^= runs >> np.uint64(32)
     # Runs of different lengths never meet: a short text's only run is marked by its length.
-    return np.unique(runs * MIX + np.uint64(size))
+    runs = np.sort(runs * MIX + np.uint64(size))
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
