@@ -10,7 +10,8 @@ itself. Candidates are confirmed on the full shingle sets of their texts.
 Neighbours in an order are few, so a text at the edge of a crowded group can miss
 the members that it resembles. An exact pass finds these links: two similar sets
 share at least one of their rarest fifth of shingles, so texts of different
-groups that meet in such a shingle are compared as well.
+groups that meet in such a shingle are compared as well, first by a few bits that
+bound their difference from below, then in full.
 
 Sorting by the whole prefix splits a group of thousands of near copies over tasks
 like any other rows.
@@ -22,6 +23,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,22 +123,40 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls in each of about as many cells as there are shingles."""
+    cells = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(cells - 1)).view(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound for the number of shingles that only one of two sets has, from their parity bits."""
+    a, b = sorted([a, b], key=len)
+    x, y = int.from_bytes(a), int.from_bytes(b)
+    # Cells are numbered by a hash's last bits, so a fold of the longer row has the cells of the shorter.
+    for half in (len(b) * 8 >> k for k in range(1, (len(b) // len(a)).bit_length())):
+        y = (y >> half) ^ (y & ((1 << half) - 1))
+    return (x ^ y).bit_count()
+
+
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: ``doc_id, n_shingles``, a digest of the shingle set, and its signature (null for an empty set)."""
+    """Per row: ``doc_id, n_shingles``, and its shingle set's digest, signature and parity bits (null for an empty set)."""
 
     def run(batches):
         hashes = WordHashes()
         for batch in batches:
-            counts, digests, signatures = [], [], []
+            counts, digests, signatures, parities = [], [], [], []
             for text in text_bytes(batch):
                 shingles = shingle_set(text, size, hashes)
                 counts.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 signatures.append(signature(shingles).astype(">u4").tobytes() if len(shingles) else None)
-            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "signature"])
+                parities.append(parity_bits(shingles) if len(shingles) else None)
+            found = [pa.array(counts, pa.int64()), *(pa.array(c, pa.binary()) for c in (digests, signatures, parities))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], ["doc_id", "n_shingles", "digest", "signature", "parity"])
 
-    schema = "doc_id long, n_shingles long, digest binary, signature binary"
+    schema = "doc_id long, n_shingles long, digest binary, signature binary, parity binary"
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, schema)
 
 
@@ -244,7 +264,23 @@ def rarest_shingles(docs: DataFrame, size: int) -> DataFrame:
     return map_batches(own, run, "id long, n_shingles long, rarest array<long>")
 
 
-def links_between_groups(docs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+def possible_links(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """``pairs`` without those that differ in too many shingles by their parity bits alone; no similar pair is lost.
+
+    The bits are a small part of a text's size, so few texts have to meet in full.
+    """
+    known = described.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "parity").alias("set")).dropDuplicates(["id"])
+    both = pairs.join(known.toDF("a", "set_a"), "a").join(known.toDF("b", "set_b"), "b")
+
+    @F.pandas_udf("long")
+    def difference(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series(map(least_difference, one, other), dtype="int64")
+
+    bound = difference("set_a.parity", "set_b.parity") * (100 + SIMILARITY)
+    return both.where(bound <= (F.col("set_a.n_shingles") + F.col("set_b.n_shingles")) * (100 - SIMILARITY)).select(pairs.columns)
+
+
+def links_between_groups(docs: DataFrame, described: DataFrame, groups: DataFrame, size: int) -> DataFrame:
     """Pairs of components ``a, b`` that hold similar texts. ``groups`` has an ``id, component`` for each distinct set."""
     spark = docs.sparkSession
     rows = rarest_shingles(docs, size).join(groups, "id")
@@ -257,7 +293,7 @@ def links_between_groups(docs: DataFrame, groups: DataFrame, size: int) -> DataF
     # The first shingle in common has all others behind it in both texts, which bounds their number.
     most = "least(n_a - place_a, n_b - place_b)"
     pairs = one.join(two, "shingle").where(f"of_a < of_b AND {100 + SIMILARITY} * {most} >= {SIMILARITY} * (n_a + n_b)")
-    pairs = write_and_reread(spark, pairs.select("a", "b", "of_a", "of_b").distinct(), "pairs")
+    pairs = write_and_reread(spark, possible_links(pairs.select("a", "b", "of_a", "of_b").distinct(), described), "pairs")
     ends = write_and_reread(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ends")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ends, "id", "left_semi").dropDuplicates(["id"])
     return pairs.join(confirm(pairs, texts, size), ["a", "b"]).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
@@ -297,7 +333,7 @@ def link_documents(docs: DataFrame, size: int) -> DataFrame:
     merged = connected_components(links)
     groups = classes.select("digest", "id").join(merged, "id", "left").select("digest", "id", F.coalesce("component", "id").alias("component"))
     groups = write_and_reread(spark, groups, "groups")
-    joined = connected_components(links_between_groups(docs, groups.select("id", "component"), size)).toDF("component", "root")
+    joined = connected_components(links_between_groups(docs, described, groups.select("id", "component"), size)).toDF("component", "root")
     groups = groups.join(joined, "component", "left").select("digest", F.coalesce("root", "component").alias("component"))
     of_class = described.select("digest", "doc_id").join(groups, "digest")
     of_doc = of_class.groupBy("doc_id").agg(F.min("component").alias("component_id"))
