@@ -44,7 +44,7 @@ NEXT_SPACE = re.compile(b"[" + WHITE_SPACE + b"]")
 # Letters hashed at once.
 BLOCK = 1 << 15
 # Cells that count shingles by their hash, in blocks that are summed apart. They only order shingles by rarity.
-CELL_BITS, BLOCK_BITS = 20, 14
+CELL_BITS, BLOCK_BITS = 22, 16
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, VALUES), dtype=np.uint64) | np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -212,11 +212,11 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
 
 
 def count_cells(docs: DataFrame, size: int) -> np.ndarray:
-    """How often shingles of all texts fall in each of ``2**CELL_BITS`` cells, as the exponent of two."""
+    """How often shingles of all texts fall in each of ``2**CELL_BITS`` cells, as eighths of the exponent of two."""
     block = 1 << BLOCK_BITS
 
     def count(batches):
-        hashes, counts = WordHashes(), np.zeros(1 << CELL_BITS, np.int64)
+        hashes, counts = WordHashes(), np.zeros(1 << CELL_BITS, np.int32)
         for batch in batches:
             for text in text_bytes(batch):
                 np.add.at(counts, (shingle_set(text, size, hashes) >> np.uint64(64 - CELL_BITS)).view(np.int64), 1)
@@ -228,15 +228,15 @@ def count_cells(docs: DataFrame, size: int) -> np.ndarray:
         sums = {}
         for batch in batches:
             for part, packed in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(packed, np.int64)
-        packed = [s.tobytes() for s in sums.values()]
+                sums[part] = sums.get(part, np.int64(0)) + np.frombuffer(packed, np.int32)
+        packed = [np.minimum(8 * np.log2(s + 1), 255).astype(np.uint8).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
-    total = np.zeros(1 << CELL_BITS, np.int64)
+    rarity = np.zeros(1 << CELL_BITS, np.uint8)
     for row in map_batches(map_batches(docs.select("text"), count, schema).repartition("part"), add, schema).collect():
-        total[row["part"] * block : (row["part"] + 1) * block] = np.frombuffer(row["counts"], np.int64)
-    return np.ceil(np.log2(total + 1)).astype(np.uint8)
+        rarity[row["part"] * block : (row["part"] + 1) * block] = np.frombuffer(row["counts"], np.uint8)
+    return rarity
 
 
 def rarest_shingles(docs: DataFrame, size: int) -> DataFrame:
