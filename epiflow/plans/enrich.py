@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epiflow.functions.dates import day_of_text
 from epiflow.functions.text import fold_name
@@ -24,7 +25,8 @@ from epiflow.plans.survey import (
     survey_last_zero,
     survey_max_pad,
 )
-from epiflow.sources.tables import FACT_ID_COLUMNS, read_facts, read_survey
+from epiflow.sources.delimited import header_names, read_csv
+from epiflow.sources.tables import FACT_FILE_NAMES, FACT_ID_COLUMNS, FACT_TEXT_COLUMNS, read_facts, read_survey
 
 
 def enrich(
@@ -35,15 +37,15 @@ def enrich(
 ) -> DataFrame:
     """Left-join the daily survey onto the facts, drop identifiers, zero the nulls.
 
-    The fact's country name is folded to the survey's spelling for the match and
-    its ``date`` becomes a date. Every fact row is kept, copies included. Columns
+    Both sides' country names are folded to one spelling for the match and the fact's
+    ``date`` becomes a date. Every fact row is kept, copies included. Columns
     named in ``keep`` (e.g. ``key``) are carried as ``_id_<name>`` beside the result.
     """
     carried = [F.col(k).alias(f"_id_{k}") for k in keep]
     left = facts.select("*", *carried).withColumn("date", day_of_text(F.col("date")))
     joined = left_join_multi_key(
         left,
-        survey_long,
+        survey_long.withColumn(COUNTRY, fold_name(F.col(COUNTRY))),
         [fold_name(F.col("country_name")), F.col("date")],
         [COUNTRY, DAY],
         broadcast_rows=broadcast_rows,
@@ -62,20 +64,17 @@ def enrich_facts_last_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(read_facts(spark, tables_dir), survey_last_zero(read_survey(spark, tables_dir)))
 
 
-def read_facts_file(spark: SparkSession, path: str, sep: str = ",", sampling_ratio: float | None = None) -> DataFrame:
-    """Read the flat fact file: types inferred, code and name columns forced to text.
+def read_facts_file(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read the flat fact file: code and name columns are text, the level an integer, all measures double.
 
-    Only the empty field is null, so the country code ``NA`` stays a value, and
-    codes such as ``000012`` keep their leading zeros.
+    The types follow from the header, so a measure without values stays a number and
+    the rows are read once. Only the empty field is null, so the country code ``NA``
+    stays a value, and codes such as ``000012`` keep their leading zeros.
     """
-    from pyspark.sql import types as T
-
-    from epiflow.sources.delimited import infer_schema, read_csv
-    from epiflow.sources.tables import FACT_TEXT_COLUMNS
-
-    inferred = infer_schema(spark, path, sep, sampling_ratio)
-    overrides = {c: T.StringType() for c in FACT_TEXT_COLUMNS if c in inferred.fieldNames()}
-    return read_csv(spark, path, sep, overrides=overrides, sampling_ratio=sampling_ratio, null_tokens=("",))
+    names = header_names(spark, path, sep)
+    kinds = {c: T.StringType() for c in FACT_TEXT_COLUMNS} | {"aggregation_level": T.IntegerType()}
+    schema = T.StructType([T.StructField(n, kinds.get(FACT_FILE_NAMES.get(n, n), T.DoubleType())) for n in names])
+    return read_csv(spark, path, sep, schema=schema).withColumnsRenamed(FACT_FILE_NAMES)
 
 
 def _enriched_sql(padded_survey_sql: str) -> str:

@@ -25,7 +25,7 @@ from epiflow.operators.columns import fill_nulls, null_if_nan, quoted
 from epiflow.operators.ordering import head_n, sample_n
 from epiflow.operators.reshape import melt
 from epiflow.operators.timeseries import calendar, last_value_per_day, resample_pad
-from epiflow.sources.delimited import read_csv
+from epiflow.sources.delimited import header_names, read_csv
 from epiflow.sources.tables import SURVEY_TIME_COLUMN, read_survey, survey_value_columns
 
 DAY = "DateTime"
@@ -62,10 +62,16 @@ def survey_last_zero(survey: DataFrame, time_column: str = SURVEY_TIME_COLUMN) -
 
 
 def read_survey_file(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read the survey text file: the time stays text, every other column of its header is double."""
-    names = spark.read.option("header", True).option("sep", sep).csv(path).columns
-    kinds = [T.StructField(n, T.StringType() if n == SURVEY_TIME_COLUMN else T.DoubleType()) for n in names]
-    return read_csv(spark, path, sep, schema=T.StructType(kinds))
+    """Read the survey text file: the time stays text, every other column of its header is double.
+
+    The header may call the time ``date_time`` or ``DateTime``; it is ``date_time`` in the result.
+    """
+    names = header_names(spark, path, sep)
+    times = [n for n in names if n in (SURVEY_TIME_COLUMN, DAY)]
+    if len(times) != 1:
+        raise ValueError(f"expected one time column, {SURVEY_TIME_COLUMN} or {DAY}, but found {times}")
+    kinds = [T.StructField(n, T.StringType() if n in times else T.DoubleType()) for n in names]
+    return read_csv(spark, path, sep, schema=T.StructType(kinds)).withColumnRenamed(times[0], SURVEY_TIME_COLUMN)
 
 
 def prepare_survey_max_pad(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ FACT_TEXT_COLUMNS = [
     "iso_3166_1_alpha_2", "iso_3166_1_alpha_3", "wikidata", "datacommons",
 ]
 
+# Names in the flat fact file that differ from the table's.
+FACT_FILE_NAMES = {"3166-1-alpha-2": "iso_3166_1_alpha_2", "3166-1-alpha-3": "iso_3166_1_alpha_3"}
+
 SURVEY_TIME_COLUMN = "date_time"
 LABEL = "new_confirmed"
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 
 from epiflow.plans.encodings import encode_codes
-from epiflow.plans.enrich import enrich
-from epiflow.plans.survey import survey_max_pad
+from epiflow.plans.enrich import enrich, read_facts_file
+from epiflow.plans.survey import read_survey_file, survey_max_pad
 
 SURVEY = [
     ("2020-03-01 08:00:00", 10.0, None),
@@ -57,3 +57,35 @@ def test_integer_codes_follow_sorted_order(spark):
     pairs = sorted({(r.country_name, r.date) for r in coded})
     assert {c for c, _ in pairs} == {0, 1, 2}
     assert isinstance(coded[0].country_name, int) and isinstance(coded[0].date, int)
+
+
+SURVEY_FILE = """DateTime;France;Italy;United Kingdom;Spain
+2020-03-01 08:00:00;10;;1;
+2020-03-01 20:00:00;7;30;;
+2020-03-04 09:30:00;;40;2.5;
+2020-03-06 12:00:00;20;45;;
+"""
+FACTS_FILE = """key,date,country_code,country_name,subregion1_code,3166-1-alpha-2,aggregation_level,new_confirmed,population,new_tested
+FR,2020-03-02,FR,France,,FR,0,5,670,
+FR_01,2020-03-02,FR,France,01,FR,1,2,6,
+FR,2020-03-05,FR,France,,FR,0,,670,
+IT,2020-03-05,IT,Italy,,IT,0,9,600,
+GB,2020-03-05,GB,United Kingdom,,GB,0,11,600,
+NA,2020-03-05,NA,Namibia,,NA,0,1,25,
+"""
+
+
+def test_text_files_with_plain_country_names(spark, tmp_path):
+    """Headers as published: ``DateTime``, unfolded names, dashed codes, and columns without any value."""
+    (tmp_path / "survey.csv").write_text(SURVEY_FILE)
+    (tmp_path / "facts.csv").write_text(FACTS_FILE)
+    facts = read_facts_file(spark, str(tmp_path / "facts.csv"))
+    assert [r["country_code"] for r in facts.where("key = 'NA'").collect()] == ["NA"]
+    daily = survey_max_pad(read_survey_file(spark, str(tmp_path / "survey.csv")))
+    found = enrich(facts, daily)
+    assert set(found.columns) == {"date", "country_name", "new_confirmed", "population", "new_tested", "percent_wearing_mask"}
+    rows = sorted((r["country_name"], r["new_confirmed"], r["new_tested"], r["percent_wearing_mask"]) for r in found.collect())
+    assert rows == [
+        ("France", 0, 0, 0), ("France", 2, 0, 10), ("France", 5, 0, 10),
+        ("Italy", 9, 0, 40), ("Namibia", 1, 0, 0), ("United Kingdom", 11, 0, 2.5),
+    ]
