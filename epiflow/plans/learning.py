@@ -223,14 +223,10 @@ def latest_model(runs: RunLog, experiment: str) -> tuple[str, str, float | None]
     return row["run_id"], row["model_path"], row["r2"]
 
 
-def score_latest_logged_model(spark: SparkSession, tables_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
-    """Load the latest finished run's model and score that run's held-out rows."""
-    runs = fresh_run_log(spark, read_runs(spark, tables_dir))
-    split, _, _, _ = chained_run(spark, tables_dir, runs, experiment)
+def score_latest_logged_model(spark: SparkSession, tables_dir: str, runs: RunLog, experiment: str = EXPERIMENT) -> DataFrame:
+    """Load the model of the latest finished run in ``runs`` and score the rows held out from it."""
     _, path, _ = latest_model(runs, experiment)
-    model = PipelineModel.load(path)
-    split.release()
-    scored = model.transform(split.test)
+    scored = PipelineModel.load(path).transform(split_features(coded_feature_table(spark, tables_dir)).test)
     return scored.select(
         "prediction", F.col(LABEL).alias("Reel"), F.pow(F.col(LABEL) - F.col("prediction"), 2).alias("square_diff_true_pred")
     )
@@ -253,18 +249,15 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     return _one_row(spark, "n_rows bigint, max_abs_diff double", (row["n_rows"], row["max_abs_diff"]))
 
 
-def batch_score_all_facts(spark: SparkSession, tables_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
-    """Score every fact row with the latest finished run's model and write the predictions."""
-    runs = fresh_run_log(spark, read_runs(spark, tables_dir))
-    split, _, _, _ = chained_run(spark, tables_dir, runs, experiment)
+def batch_score_all_facts(spark: SparkSession, tables_dir: str, runs: RunLog, experiment: str = EXPERIMENT) -> DataFrame:
+    """Score every fact row with the model of the latest finished run in ``runs`` and write the predictions."""
     _, path, _ = latest_model(runs, experiment)
-    model = PipelineModel.load(path)
-    scored = model.transform(split.source).select(
+    facts, survey = read_facts(spark, tables_dir), read_survey(spark, tables_dir)
+    scored = PipelineModel.load(path).transform(features_codes(facts, survey, keep=ID_COLUMNS)).select(
         F.col("_id_key").alias("key"), F.col("_id_date").alias("date"), "prediction"
     )
     out = new_path(spark, "predictions")
     scored.write.parquet(out)
-    split.release()
     return spark.read.parquet(out)
 
 
