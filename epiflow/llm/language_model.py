@@ -6,9 +6,10 @@ level up to its own. Asking for the levels one after the other until one is
 missing gives the count back, to within a factor of two. Workers hold the filter
 and build every smoothed probability from such questions.
 
-The filter's size has a bound whatever the corpus: levels start at the relative
-frequency ``RESOLUTION``, so at most 1 / ``RESOLUTION`` entries for each n-gram
-length can exist. On a corpus of fewer tokens every n-gram has a level.
+The filter's size has a bound whatever the corpus: at most ``MOST_ENTRIES`` for each
+n-gram length. While they suffice, every n-gram is in it. On a larger corpus it holds
+the n-grams from some level on; the rarer ones stay in a table, and the tokens that
+need them meet their levels in a join, so scores don't depend on where a count is.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.llm.texts import held_out, lower_words, map_batches, text_bytes
@@ -29,7 +30,7 @@ from epiflow.sources.tables import read_table
 FOLDS = 7
 # The token after a text's last word, and before its first. No word holds a blank.
 END = b" "
-RESOLUTION = 2.0**-26
+MOST_ENTRIES = 2**26
 BITS_PER_ENTRY, PROBES = 12, 4
 # The filter has this many parts, each built on its own. Pairs are summed in groups
 # of about GROUP_PAIRS keys, one or more to a part.
@@ -125,16 +126,41 @@ def count_pairs(batches, split: int):
         yield packed_groups(*np.unique(np.concatenate(waiting), return_counts=True), split)
 
 
-def sum_group(rows: pa.Table, unit: float, split: int) -> pa.Table:
-    """Whole counts of one group of pairs, of which those that reach the first level go on to their part."""
+def level_of(counts: np.ndarray) -> np.ndarray:
+    """1 for a count of 1, 2 from 2 on, 3 from 4 on, and so on."""
+    return np.floor(np.log2(counts) + 1e-9).astype(np.int64) + 1
+
+
+def packed_levels(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Keys packed into one row for each part of the filter and level."""
+    group = part_of(keys) * 64 + level_of(counts)
+    order = np.argsort(group, kind="stable")
+    groups, first = np.unique(group[order], return_index=True)
+    keys = keys[order]
+    packed = [keys[a:b].tobytes() for a, b in zip(first, [*first[1:], len(order)])]
+    return pa.RecordBatch.from_arrays([pa.array(groups // 64), pa.array(groups % 64), pa.array(packed, pa.binary())], ["part", "level", "packed"])
+
+
+def sum_group(rows: pa.Table) -> pa.Table:
+    """The pairs of one group by the levels of their whole counts."""
     keys, counts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("packed", np.uint64), ("counts", np.int64)))
     order = np.argsort(keys)
     keys, first = np.unique(keys[order], return_index=True)
-    sums = np.add.reduceat(counts[order], first)
-    held = sums >= unit
-    part = pa.array([rows.column("part")[0].as_py() // split], pa.int64())
-    packed = [pa.array([x[held].tobytes()], pa.binary()) for x in (keys, sums)]
-    return pa.Table.from_arrays([part, *packed], ["part", "packed", "counts"])
+    return pa.Table.from_batches([packed_levels(keys, np.add.reduceat(counts[order], first))])
+
+
+def pair_names(keys: np.ndarray) -> list[bytes]:
+    """What stands for pairs in a column of words: no word begins with a blank."""
+    packed = keys.astype(np.uint64).tobytes()
+    return [b"  " + packed[i : i + 8] for i in range(0, len(packed), 8)]
+
+
+def unpack_pairs(batches):
+    """One row for each packed pair, with the least count of its level."""
+    for batch in batches:
+        for packed, level in zip(batch.column("packed").to_pylist(), batch.column("level").to_pylist()):
+            names = pair_names(np.frombuffer(packed, np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(np.full(len(names), 1 << (level - 1)))], ["word", "n"])
 
 
 def bit_places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int) -> list[np.ndarray]:
@@ -146,11 +172,11 @@ def bit_places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | in
     return [((low + np.uint64(i) * high) % sizes).astype(np.int64) for i in range(PROBES)]
 
 
-def build_part(rows: pa.Table, unit: float) -> pa.Table:
-    """One part of the filter from the counts that belong to it."""
-    keys, counts = (np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("packed", np.uint64), ("counts", np.int64)))
-    levels = level_of(counts, unit)
-    keys = np.repeat(keys, levels)
+def build_part(rows: pa.Table, first: int) -> pa.Table:
+    """One part of the filter from the keys that belong to it; level ``first`` is the lowest that it tells."""
+    packed = [np.frombuffer(p, np.uint64) for p in rows.column("packed").to_pylist()]
+    levels = np.repeat(rows.column("level").to_numpy() - first + 1, [len(p) for p in packed])
+    keys = np.repeat(np.concatenate(packed), levels)
     each = np.arange(len(keys)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
     size = -(-len(keys) * BITS_PER_ENTRY // 64) * 64
     bits = np.zeros(size, bool)
@@ -160,11 +186,6 @@ def build_part(rows: pa.Table, unit: float) -> pa.Table:
     return pa.Table.from_arrays([rows.column("part").combine_chunks()[:1], pa.array([packed], pa.binary())], ["part", "bits"])
 
 
-def level_of(counts: np.ndarray, unit: float) -> np.ndarray:
-    """1 for counts from ``unit`` on, 2 from twice that, and so on; 0 below."""
-    return np.where(counts >= unit, np.floor(np.log2(np.maximum(counts, unit) / unit) + 1e-9).astype(np.int64) + 1, 0)
-
-
 class NgramFilter:
     """The filter's parts in one array of bytes."""
 
@@ -193,48 +214,76 @@ class NgramFilter:
 class LanguageModel:
     """Word probabilities given the word before, from counts that the filter remembers."""
 
-    def __init__(self, counts: NgramFilter, unit: float, total: float, unknown: float):
+    def __init__(self, counts: NgramFilter, unit: int, total: float, unknown: float):
         self.counts, self.unit, self.total, self.unknown = counts, unit, total, unknown
 
     def count(self, levels: np.ndarray) -> np.ndarray:
         """The middle of what a level stands for; 0 for level 0."""
         return np.where(levels > 0, 1.5 * self.unit * 2.0 ** (levels - 1.0), 0.0)
 
-    def log_chances(self, hashes: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """log10 probability of each token. All words that the filter doesn't hold are one unknown word."""
-        single = self.count(self.counts.levels(hashes))
-        end = self.count(self.counts.levels(np.array([xxhash.xxh64_intdigest(END, 42)], np.uint64)))[0]
-        alone = np.where(single > 0, (1 - self.unknown) * single / self.total, self.unknown)
-        before = np.roll(single[numbers], 1)
-        before[np.concatenate([[0], np.cumsum(lengths)[:-1]])] = end
-        pairs = np.minimum(self.count(self.counts.levels(pair_keys(hashes[numbers], lengths))), before)
-        return np.log10((pairs + BACKOFF * alone[numbers]) / (before + BACKOFF))
+    def held_counts(self, hashes: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """Counts of each token, of the one before it and of the two together; 0 if the filter doesn't hold them."""
+        own = self.count(self.counts.levels(hashes))[numbers]
+        # Every text closes with its end, which so comes before the next one's first token.
+        return [own, np.roll(own, 1), self.count(self.counts.levels(pair_keys(hashes[numbers], lengths)))]
+
+    def log_chances(self, own: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """log10 probability of each token. All words without a count are one unknown word."""
+        alone = np.where(own > 0, (1 - self.unknown) * own / self.total, self.unknown)
+        return np.log10((np.minimum(pairs, before) + BACKOFF * alone) / (before + BACKOFF))
+
+    def log_chance(self) -> Column:
+        """The same for columns ``own``, ``before`` and ``pair``."""
+        alone = F.when(F.col("own") > 0, (1 - self.unknown) * F.col("own") / self.total).otherwise(self.unknown)
+        return F.log10((F.least("pair", "before") + BACKOFF * alone) / (F.col("before") + BACKOFF))
 
 
 def pack_words(batches):
-    """The words' counts under the keys by which the filter knows them."""
+    """The words by level, under the keys by which the filter knows them."""
     for batch in batches:
         keys = [xxhash.xxh64_intdigest(w, 42) for w in text_bytes(batch, "word")]
         if keys:
-            yield packed_groups(np.array(keys, np.uint64), batch.column("n").to_numpy(), 1)
+            yield packed_levels(np.array(keys, np.uint64), batch.column("n").to_numpy())
+
+
+def first_level(sizes: DataFrame) -> int:
+    """The lowest level from which on the n-grams fit into the filter, given how many (``size``) each level has."""
+    sizes = {r["level"]: r["size"] for r in sizes.collect()}
+    first = 1
+    while sum((level - first + 1) * n for level, n in sizes.items() if level >= first) > MOST_ENTRIES:
+        first += 1
+    return first
+
+
+def middle_count() -> Column:
+    """The middle of the level of a count ``n``, 0 without one."""
+    return F.when(F.col("n") > 0, 1.5 * F.pow(F.lit(2.0), F.floor(F.log2("n") + 1e-9))).otherwise(0.0)
 
 
-def train(training: DataFrame, words: DataFrame, tokens: int) -> LanguageModel:
-    """Gather the counts of all pairs, put them and the words' into the filter, and collect it (its size is bounded)."""
-    unit = max(1.0, tokens * RESOLUTION)
+def train(training: DataFrame, words: DataFrame, tokens: int) -> tuple[LanguageModel, DataFrame | None]:
+    """Gather the counts of all pairs, put them and the words' into the filter, and collect it (its size is bounded).
+
+    Pairs too rare for the filter come as a table ``word, n``; it is None when the filter holds all.
+    """
     split = 1 + tokens // (PARTS * GROUP_PAIRS)
-    kind = "part long, packed binary, counts binary"
-    pairs = map_batches(training.select("text"), lambda batches: count_pairs(batches, split), kind)
-    pairs = pairs.groupBy("part").applyInArrow(lambda rows: sum_group(rows, unit, split), kind)
-    single = map_batches(words.where(F.col("n") >= unit), pack_words, kind)
-    parts = pairs.union(single).groupBy("part").applyInArrow(lambda rows: build_part(rows, unit), "part long, bits binary").collect()
-    level = F.floor(F.log2(F.col("n") / unit) + 1e-9).cast("int") + 1
-    middle = F.when(F.col("n") >= unit, 1.5 * unit * F.pow(F.lit(2.0), level - 1)).otherwise(0.0)
-    # Words seen once, and those below the first level, tell how often an unknown word comes.
-    rare = F.when((F.col("n") == 1) | (F.col("n") < unit), F.col("n")).otherwise(0)
-    total, unseen = words.agg(F.sum(middle), F.sum(rare)).first()
+    pairs = map_batches(training.select("text"), lambda batches: count_pairs(batches, split), "part long, packed binary, counts binary")
+    kind = "part long, level long, packed binary"
+    pairs = pairs.groupBy("part").applyInArrow(sum_group, kind)
+    first, rare = 1, None
+    # An n-gram has no more entries than occurrences, so fewer tokens fit in any case.
+    if tokens > MOST_ENTRIES:
+        pairs = write_and_reread(training.sparkSession, pairs, "pair_levels")
+        of_pairs = pairs.groupBy("level").agg(F.sum(F.expr("octet_length(packed) div 8")).alias("size"))
+        of_words = words.groupBy((F.floor(F.log2("n") + 1e-9) + 1).alias("level")).agg(F.count("*").alias("size"))
+        first = max(first_level(of_pairs), first_level(of_words))
+    if first > 1:
+        rare = map_batches(pairs.where(F.col("level") < first).select("level", "packed"), unpack_pairs, "word binary, n long")
+    held = pairs.union(map_batches(words, pack_words, kind)).where(F.col("level") >= first)
+    parts = held.groupBy("part").applyInArrow(lambda rows: build_part(rows, first), "part long, bits binary").collect()
+    # Words seen once tell how often an unknown word comes.
+    total, unseen = words.agg(F.sum(middle_count()), F.count_if(F.col("n") == 1)).first()
     unknown = min(0.5, ((unseen or 0) + 1) / (tokens + 2))
-    return LanguageModel(NgramFilter({r["part"]: bytes(r["bits"]) for r in parts}), unit, total or 1.0, unknown)
+    return LanguageModel(NgramFilter({r["part"]: bytes(r["bits"]) for r in parts}), 1 << (first - 1), total or 1.0, unknown), rare
 
 
 def head_counts(words: DataFrame) -> dict[bytes, int]:
@@ -254,11 +303,14 @@ def head_counts(words: DataFrame) -> dict[bytes, int]:
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, head: dict[bytes, int]) -> DataFrame:
-    """One row for each text, and one for each of its words whose count is not in ``head``.
+    """One row for each text, one for each of its words whose count is not in ``head``, and the counts it still asks for.
 
     The first kind has ``score``, the log10 probability of the text, and sums over
     the words in ``head``; its ``word`` is a blank and the row's number, which no
-    word equals and which spreads these rows in a later join.
+    word equals and which spreads these rows in a later join. Tokens with a count
+    that is too rare for the filter are left out of ``score``. Each has a number
+    ``ask``, a row for its pair with the counts that are known, and a row for each
+    word whose count is not; ``role`` tells them apart.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model, head))
 
@@ -268,7 +320,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, head: dict[bytes, int]) -
             vocabulary = Vocabulary()
             numbers, lengths = vocabulary.tokens(text_bytes(batch))
             text = np.repeat(np.arange(len(lengths)), lengths)
-            chances = model.log_chances(np.array(vocabulary.hashes, np.uint64), numbers, lengths)
+            hashes = np.array(vocabulary.hashes, np.uint64)
+            held = model.held_counts(hashes, numbers, lengths)
+            chances = model.log_chances(*held)
+            asks = np.flatnonzero(np.min(held, axis=0) == 0) if model.unit > 1 else np.zeros(0, np.int64)
+            chances[asks] = 0.0
             counts = np.array([head.get(w, 0) for w in vocabulary], np.int64)
             known = counts[numbers] > 0
             sums = [np.bincount(text, v, len(lengths)) for v in (chances, known, np.log10(counts + 1.0)[numbers])]
@@ -277,20 +333,31 @@ def score_texts(docs: DataFrame, model: LanguageModel, head: dict[bytes, int]) -
             rest, times = np.unique(rest, return_counts=True)
             spelled = list(vocabulary)
             words = [b" %d" % r for r in row] + [spelled[i] for i in (rest % len(counts)).tolist()]
-            none = [None] * len(rest)
+            own, before = (asks[x[asks] == 0] for x in held[:2])
+            words += pair_names(pair_keys(hashes[numbers], lengths)[asks])
+            words += [spelled[i] for x in (numbers[own], np.roll(numbers, 1)[before]) for i in x.tolist()]
+            asked = np.concatenate([asks, own, before])
+            none, last = [None] * (len(rest) + len(asked)), [None] * (len(own) + len(before))
+            first = [None] * (len(row) + len(rest))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([row, row[rest // len(counts)]])),
-                    pa.array(words, pa.binary()).cast(pa.string()),
-                    pa.array(np.concatenate([np.zeros(len(row), np.int64), times])),
+                    pa.array(np.concatenate([row, row[rest // len(counts)], row[text[asked]]])),
+                    pa.array(words, pa.binary()),
+                    pa.array(np.concatenate([np.zeros(len(row), np.int64), times, np.zeros(len(asked), np.int64)])),
                     pa.array(batch.column("doc_id").to_pylist() + none, pa.int64()),
                     pa.array(lengths.tolist() + none, pa.int64()),
                     *(pa.array(s.tolist() + none, pa.float64()) for s in sums),
+                    pa.array(first + asked.tolist(), pa.int64()),
+                    pa.array(first + ["pair"] * len(asks) + ["own"] * len(own) + ["before"] * len(before), pa.string()),
+                    *(pa.array(first + x[asks].tolist() + last, pa.float64()) for x in held[:2]),
                 ],
-                ["row", "word", "times", "doc_id", "n_tokens", "score", "known", "logs"],
+                ["row", "word", "times", "doc_id", "n_tokens", "score", "known", "logs", "ask", "role", "own", "before"],
             )
 
-    schema = "row long, word string, times long, doc_id long, n_tokens long, score double, known double, logs double"
+    schema = (
+        "row long, word binary, times long, doc_id long, n_tokens long, score double, known double, logs double, "
+        "ask long, role string, own double, before double"
+    )
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     return map_batches(numbered, run, schema)
 
@@ -307,13 +374,27 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = map_batches(training.select("text"), count_words, "word string, n long")
     words = write_and_reread(spark, counted.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scored = score_texts(docs, train(training, words, tokens), head_counts(words))
-    found = scored.join(words, "word", "left").groupBy("row").agg(
+    model, rare = train(training, words, tokens)
+    scored = score_texts(docs, model, head_counts(words))
+    counts = words.select(F.col("word").cast("binary").alias("word"), "n")
+    met = scored.join(counts if rare is None else counts.union(rare), "word", "left")
+    asked = {c: F.max(F.when(F.col("role") == c, middle_count())) for c in ("own", "before", "pair")}
+    found = met.repartition("row").groupBy("row", "ask").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
-        (F.max("known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).cast("long").alias("n_known"),
+        (F.max("known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).alias("n_known"),
         (F.max("logs") + F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1))).alias("logs"),
         F.max("score").alias("score"),
+        F.coalesce(asked["own"], F.max("own")).alias("own"),
+        F.coalesce(asked["before"], F.max("before")).alias("before"),
+        asked["pair"].alias("pair"),
+    )
+    found = found.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("n_tokens").alias("n_tokens"),
+        F.max("n_known").cast("long").alias("n_known"),
+        F.max("logs").alias("logs"),
+        F.sum(F.when(F.col("ask").isNull(), F.col("score")).otherwise(model.log_chance())).alias("score"),
     )
     return found.select(
         "doc_id",
