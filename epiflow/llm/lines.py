@@ -29,16 +29,19 @@ DOC_KEY = "xxhash64(doc_id, text)"
 
 
 def line_ids(docs: DataFrame) -> DataFrame:
-    """One row per line that has a word: ``doc_id, doc_key, line`` (from 0), ``words`` (parted by blanks) and its ID.
+    """One row per line that has a word: ``doc_id, doc_key, line`` (from 0), ``words`` (parted by ASCII white space) and its ID.
 
     The ID is a pair of independent 64-bit hashes, so that different lines never meet in practice.
     """
     lines = docs.select("doc_id", F.expr(DOC_KEY).alias("doc_key"), F.posexplode(F.split("text", "\n")).alias("line", "own"))
+    spaced = F.col("own")
+    for blank in "\t\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     return lines.select(
         "doc_id",
         "doc_key",
         "line",
-        F.expr("size(array_remove(split(own, ' '), ''))").alias("words"),
+        F.size(F.array_remove(F.split(spaced, " "), "")).alias("words"),
         F.struct(F.xxhash64("own").alias("a"), F.xxhash64(F.lit(1), "own").alias("b")).alias("rank_0"),
     ).where("words > 0")
 
