@@ -5,7 +5,8 @@ vectors, each to its ``OVERLAP`` nearest, so that two similar vectors share a
 shard. Each shard gets a flat graph whose edges are pruned to lead in different
 directions. A search goes greedily from the shard's medoid, and from the
 vector's own place, to the vector and then expands along edges for as long as it
-finds vectors in range. What the shards find is united: a pair that shares several
+finds vectors in range. Each search is audited against all pairs of its shard, and
+links that it missed are added. What the shards find is united: a pair that shares several
 shards counts in the first of them.
 """
 
@@ -155,6 +156,25 @@ def range_search(units: np.ndarray, graph: np.ndarray) -> tuple[np.ndarray, np.n
     return queries[other], nodes[other]
 
 
+def both_ways(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct links among ``n`` vectors, each from both of its ends."""
+    pairs = np.unique(np.concatenate([a * n + b, b * n + a]))
+    return pairs // n, pairs % n
+
+
+def missed_links(units: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All links of the vectors that have more of them than they have places in ``a``, by comparing every pair."""
+    found = np.bincount(a, minlength=len(units))
+    missed = []
+    for start in range(0, len(units), 512):
+        close = units[start : start + 512] @ units.T >= SIMILARITY
+        close[np.arange(len(close)), np.arange(start, start + len(close))] = False
+        short = np.flatnonzero(close.sum(axis=1) > found[start : start + 512])
+        own, other = np.nonzero(close[short])
+        missed.append((short[own] + start, other))
+    return tuple(np.concatenate(x) for x in zip(*missed))
+
+
 def search_group(frame: pd.DataFrame) -> pd.DataFrame:
     """Links within one group of a shard: per class its number of links that count here, and a root to join it to."""
     frame = frame.sort_values("id", ignore_index=True)
@@ -163,7 +183,10 @@ def search_group(frame: pd.DataFrame) -> pd.DataFrame:
         units = np.stack(frame["unit"].to_list())
         a, b = range_search(units, pruned_graph(units))
         # Links hold both ways, whichever end found them.
-        a, b = np.unique(np.concatenate([np.stack([a, b]), np.stack([b, a])], axis=1), axis=1)
+        a, b = both_ways(a, b, len(units))
+        more, others = missed_links(units, a)
+        if len(more):
+            a, b = both_ways(np.concatenate([a, more]), np.concatenate([b, others]), len(units))
         block = frame["block"].to_numpy()
         if frame["low"][0] != frame["high"][0]:
             across = block[a] != block[b]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from epiflow.llm import embeddings
 
@@ -27,5 +28,17 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all(found[i] == (0, i) for i in (400, 401, 402, 404))
 
 
+def test_neighbouring_groups_of_many_near_copies():
+    rng = np.random.default_rng(5)
+    centres = np.eye(16)[[0, 1, 1]]
+    centres[2, 2] = 0.25
+    units = np.repeat(centres, [200, 60, 60], axis=0) + rng.normal(size=(320, 16)) * 0.001
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    frame = pd.DataFrame({"id": range(320), "copies": 1, "unit": list(units), "shards": [[0]] * 320, "shard": 0, "block": 0, "low": 0, "high": 0})
+    found = embeddings.search_group(frame)
+    assert found["links"].tolist() == [199] * 200 + [119] * 120
+    assert found["root"].tolist() == [0] * 200 + [200] * 120
+
+
 def test_empty_table(spark):
     assert embeddings.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
