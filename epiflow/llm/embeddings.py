@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.llm.components import connected_components
@@ -33,15 +33,24 @@ BLOCK_ROWS = 4000
 CANDIDATES, DEGREE, SPREAD = 48, 24, 1.2
 
 
-def unit_classes(vectors: DataFrame) -> DataFrame:
-    """Distinct usable vectors: ``id`` (the smallest of the class), ``copies`` and ``unit`` (length 1, double)."""
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """Usable vectors: ``vec_id`` and ``unit`` (length 1, double)."""
     own = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), F.expr("transform(embedding, x -> CAST(x AS DOUBLE))").alias("own"))
     usable = "size(own) > 0 AND forall(own, x -> coalesce(NOT isnan(x) AND abs(x) < double('infinity'), false))"
     largest = "array_max(transform(own, x -> abs(x)))"
     scaled = own.where(usable).where(f"{largest} > 0").withColumn("own", F.expr(f"transform(own, x -> x / {largest} + 0D)"))
     length = "sqrt(aggregate(own, 0D, (s, x) -> s + x * x))"
-    units = scaled.select("vec_id", F.expr(f"transform(own, x -> x / {length})").alias("unit"))
-    return units.groupBy("unit").agg(F.min("vec_id").alias("id"), F.collect_set("vec_id").alias("members")).withColumn("copies", F.size("members"))
+    return scaled.select("vec_id", F.expr(f"transform(own, x -> x / {length})").alias("unit"))
+
+
+def unit_classes(units: DataFrame) -> DataFrame:
+    """Distinct vectors: ``id`` (the smallest of the class), ``copies`` (its number of ids) and ``unit``."""
+    return units.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").cast("int").alias("copies"))
+
+
+def unit_key() -> list[Column]:
+    """A pair of independent 64-bit hashes that stands for ``unit``."""
+    return [F.xxhash64("unit").alias("key_a"), F.xxhash64(F.lit(1), "unit").alias("key_b")]
 
 
 def choose_pivots(classes: DataFrame) -> np.ndarray:
@@ -212,7 +221,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     nothing, nor do vectors of different lengths. Rows that repeat an id count once.
     """
     spark = vectors.sparkSession
-    classes = write_and_reread(spark, unit_classes(vectors), "vectors")
+    units = unit_vectors(vectors)
+    classes = write_and_reread(spark, unit_classes(units), "vectors")
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
     pivots = choose_pivots(classes)
     groups = block_pairs(shard_classes(classes, pivots)).groupBy("shard", "low", "high")
@@ -220,7 +230,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     merged = connected_components(found.select("id", "root"))
     of_class = classes.join(counts, "id", "left").join(merged, "id", "left")
-    own = of_class.select(F.explode("members").alias("vec_id"), F.expr("copies - 1 + coalesce(links, 0)").alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    of_class = of_class.select(*unit_key(), F.expr("copies - 1 + coalesce(links, 0)").alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    own = units.select("vec_id", *unit_key()).join(of_class, ["key_a", "key_b"])
     own = own.groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return ids.join(own, "vec_id", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 

@@ -40,5 +40,12 @@ def test_neighbouring_groups_of_many_near_copies():
     assert found["root"].tolist() == [0] * 200 + [200] * 120
 
 
+def test_classes_hold_no_list_of_their_ids(spark):
+    df = spark.createDataFrame([(i // 2, [1.0, 2.0]) for i in range(20)], "vec_id long, embedding array<double>")
+    rows = embeddings.unit_classes(embeddings.unit_vectors(df)).collect()
+    assert [(r["id"], r["copies"]) for r in rows] == [(0, 10)] and set(rows[0].asDict()) == {"id", "copies", "unit"}
+    assert {(r["n_links"], r["component_id"]) for r in embeddings.link_vectors(df).collect()} == {(9, 0)}
+
+
 def test_empty_table(spark):
     assert embeddings.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
