@@ -205,7 +205,7 @@ def train_and_score_chained_model(spark: SparkSession, tables_dir: str, experime
 def train_deep_long_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hidden layers (100, 25, 5), up to 500 epochs with early stopping; the model is saved."""
     split = split_features(coded_feature_table(spark, tables_dir))
-    model, scored = fit_chained(split, DEEP_HIDDEN, DEEP_EPOCHS, syncEvery=10)
+    model, scored = fit_chained(split, DEEP_HIDDEN, DEEP_EPOCHS)
     model.write().save(new_path(spark, "models"))
     epochs_run = len(model.stages[-1].loss_curve)
     r2 = holdout_r2(scored)

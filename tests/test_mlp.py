@@ -11,6 +11,7 @@ from epiflow.ml import network
 from epiflow.ml.regressor import MLPRegressionModel, MLPRegressor
 from epiflow.ml.scaler import StandardScaler
 from epiflow.operators.aggregates import r_squared
+from epiflow.plans import learning
 from epiflow.plans.learning import fixed_network
 
 
@@ -133,3 +134,19 @@ def test_many_shards_combine_on_the_executors(spark):
     first, second = est.fit(scaled), est.fit(scaled)
     assert len(first.loss_curve) == 2 and np.isfinite(first.loss_curve).all()
     assert np.array_equal(first.weights, second.weights)
+
+
+def test_deep_model_streams_its_shards(monkeypatch):
+    """Several local epochs per round would hold each shard in a task's memory."""
+    class Fitted(Exception):
+        pass
+
+    def fit(split, hidden, epochs, **options):
+        raise Fitted(options.get("syncEvery", 1))
+
+    monkeypatch.setattr(learning, "coded_feature_table", lambda *_: None)
+    monkeypatch.setattr(learning, "split_features", lambda *_: None)
+    monkeypatch.setattr(learning, "fit_chained", fit)
+    with pytest.raises(Fitted) as fitted:
+        learning.train_deep_long_model(None, "")
+    assert fitted.value.args == (1,)
