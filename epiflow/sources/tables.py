@@ -28,6 +28,9 @@ FACT_TEXT_COLUMNS = [
     "iso_3166_1_alpha_2", "iso_3166_1_alpha_3", "wikidata", "datacommons",
 ]
 
+# What identifies and places a fact row, in table order; every other column is a measure.
+FACT_ID_FIELDS = [*FACT_TEXT_COLUMNS[:12], "aggregation_level", *FACT_TEXT_COLUMNS[12:]]
+
 # Names in the flat fact file that differ from the table's.
 FACT_FILE_NAMES = {"3166-1-alpha-2": "iso_3166_1_alpha_2", "3166-1-alpha-3": "iso_3166_1_alpha_3"}
 
