@@ -1,23 +1,24 @@
 """Category encodings of the facts and the two numeric feature tables.
 
 ``build_features_codes`` replaces country and day by their integer codes (ranks
-in sorted order); ``build_features_one_hot`` gives one 0/1 column per distinct
-country and per distinct day. Vocabularies are fitted before any split.
+in sorted order); ``build_features_one_hot`` gives one 0/1 slot of a sparse
+vector per distinct country and per distinct day. Vocabularies are fitted before any split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.functions.dates import day_of_text, format_date
-from epiflow.ml.encoders import LabelEncoder, one_hot_expand
+from epiflow.ml.encoders import LabelEncoder
 from epiflow.operators.columns import fill_nulls
 from epiflow.plans.enrich import ENRICH_FACTS_SQL, enrich, enrich_facts
 from epiflow.plans.survey import survey_last_zero, survey_max_pad
-from epiflow.sources.tables import read_facts, read_survey
+from epiflow.sources.tables import LABEL, read_facts, read_survey
 
 
 def country_encoder(facts: DataFrame):
@@ -79,14 +80,20 @@ def encode_codes_sized(enriched: DataFrame, vocabulary_source: DataFrame | None
     itself); passing the raw facts, whose country names and days are the same,
     fits them from two pruned column scans instead of the whole enrichment.
     """
+    coded, labels = encode_codes_labelled(enriched, vocabulary_source)
+    return coded, {name: len(values) for name, values in labels.items()}
+
+
+def encode_codes_labelled(enriched: DataFrame, vocabulary_source: DataFrame | None = None) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Country name and day replaced by their codes, with the names and days (``yyyyMMdd``) that the codes stand for."""
     with_text = enriched.withColumn("date", format_date(F.col("date")))
     source = with_text if vocabulary_source is None else vocabulary_source.select(
         "country_name", format_date(day_of_text(F.col("date"))).alias("date")
     )
     countries = LabelEncoder(inputCol="country_name", outputCol="country_name").fit(source.select("country_name"))
     days = LabelEncoder(inputCol="date", outputCol="date").fit(source.select("date"))
-    sizes = {"country_name": len(countries.getLabels()), "date": len(days.getLabels())}
-    return days.transform(countries.transform(with_text)), sizes
+    labels = {"country_name": countries.getLabels(), "date": days.getLabels()}
+    return days.transform(countries.transform(with_text)), labels
 
 
 def features_codes(facts: DataFrame, survey: DataFrame, keep: Sequence[str] = (), mode: str = "max_pad") -> DataFrame:
@@ -112,15 +119,31 @@ def build_features_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features_codes(read_facts(spark, tables_dir), read_survey(spark, tables_dir))
 
 
-def encode_one_hot(enriched: DataFrame) -> DataFrame:
-    """One 0/1 column per distinct country and per distinct day; nulls filled after."""
-    with_text = enriched.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-    countries = LabelEncoder(inputCol="country_name", outputCol="_c").fit(with_text).getLabels()
-    days = LabelEncoder(inputCol="date", outputCol="_d").fit(with_text).getLabels()
-    wide = one_hot_expand(one_hot_expand(with_text, "country_name", countries), "date", days)
-    return fill_nulls(wide, 0)
+def encode_one_hot(enriched: DataFrame, vocabulary_source: DataFrame | None = None) -> DataFrame:
+    """The label beside one sparse vector ``features``: every measure, then a 0/1 slot per distinct country and per distinct day.
+
+    Nulls are 0. The slots are named in the column's metadata (``slot_names``), so the
+    table has the same few columns however many countries and days there are.
+    """
+    coded, labels = encode_codes_labelled(enriched, vocabulary_source)
+    coded = fill_nulls(coded, 0)
+    one_hot = list(labels)
+    for name, values in labels.items():
+        coded = coded.withMetadata(name, {"ml_attr": {"type": "nominal", "name": name, "vals": values}})
+    encoder = OneHotEncoder(inputCols=one_hot, outputCols=[f"{c}_is" for c in one_hot], dropLast=False, handleInvalid="error")
+    measures = [c for c in coded.columns if c not in (*one_hot, LABEL)]
+    # Without rows there are no countries or days to encode.
+    slots = [f"{c}_is" for c in one_hot] if all(labels.values()) else []
+    hot = encoder.fit(coded).transform(coded) if slots else coded
+    return VectorAssembler(inputCols=[*measures, *slots], outputCol="features").transform(hot).select("features", LABEL)
+
+
+def slot_names(features: DataFrame, column: str = "features") -> list[str]:
+    """The names of a feature vector's slots, such as ``population`` or ``country_name_is_Valdoria``."""
+    kinds = features.schema[column].metadata["ml_attr"]["attrs"].values()
+    return [a["name"] for a in sorted((a for kind in kinds for a in kind), key=lambda a: a["idx"])]
 
 
 def build_features_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched facts, numeric: one 0/1 column per distinct country and day, nulls zeroed after encoding."""
-    return encode_one_hot(enrich_facts(spark, tables_dir))
+    """The enriched facts, numeric: one 0/1 slot per distinct country and day, nulls zeroed after encoding."""
+    return encode_one_hot(enrich_facts(spark, tables_dir), read_facts(spark, tables_dir))

@@ -17,17 +17,21 @@ from epiflow.operators.dedupe import distinct_rows
 from epiflow.sources.tables import LABEL, read_facts
 
 
-
-
 def facts_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, distinct rows, locations, days and countries, in one aggregation."""
-    facts = read_facts(spark, tables_dir)
-    return facts.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("key", "date").alias("n_distinct_rows"),
+    """Rows, distinct rows, locations, days and countries.
+
+    Copies are combined first. Days and countries are few, so they are gathered as
+    sets; only the locations are counted as distinct values.
+    """
+    once = read_facts(spark, tables_dir).groupBy("key", "date").agg(
+        F.count("*").alias("copies"), F.first("country_name").alias("country_name")
+    )
+    return once.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("n_rows"),
+        F.count("*").alias("n_distinct_rows"),
         F.count_distinct("key").alias("n_locations"),
-        F.count_distinct("date").alias("n_days"),
-        F.count_distinct("country_name").alias("n_countries"),
+        F.size(F.collect_set("date")).cast("bigint").alias("n_days"),
+        F.size(F.collect_set("country_name")).cast("bigint").alias("n_countries"),
     )
 
 
@@ -354,3 +358,31 @@ SELECT nl.column_name, (SELECT count(*) FROM covid_facts)::BIGINT AS n_rows, nl.
        coalesce(nn.n_nan, 0)::BIGINT AS n_nan
 FROM nl LEFT JOIN nn USING (column_name)
 """
+
+
+def reporting_gaps(facts: DataFrame) -> DataFrame:
+    """The runs of missing days between two reported days of a location: ``key, gap_start, gap_end, missing_days``.
+
+    The inverse of padding a series. A row without values still reports its day.
+    """
+    days = distinct_rows(facts.select("key", "date"), cluster_by=["key"]).select("key", day_of_text(F.col("date")).alias("day"))
+    before = F.lag("day").over(Window.partitionBy("key").orderBy("day"))
+    gaps = days.withColumn("missing_days", F.date_diff("day", before) - 1).where("missing_days > 0")
+    return gaps.select(
+        "key",
+        F.expr("date_sub(day, missing_days)").alias("gap_start"),
+        F.date_sub("day", 1).alias("gap_end"),
+        "missing_days",
+    )
+
+
+def reporting_gaps_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a location's series has holes, which distort rolling sums and day-to-day forecasts."""
+    return reporting_gaps(read_facts(spark, tables_dir))
+
+
+REPORTING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT key, CAST(date AS DATE) AS d FROM covid_facts),
+n AS (SELECT key, d, lead(d) OVER (PARTITION BY key ORDER BY d) AS next FROM d)
+SELECT key, d + 1 AS gap_start, next - 1 AS gap_end, (next - d - 1)::INTEGER AS missing_days FROM n WHERE next - d > 1
+"""

@@ -15,7 +15,7 @@ small daily table and resample it per country.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +125,39 @@ def survey_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFram
     return survey_coverage(read_survey(spark, tables_dir))
 
 
+def edition_coverage(survey: DataFrame, time_column: str = SURVEY_TIME_COLUMN) -> DataFrame:
+    """Per survey column, how many calendar days hold a real reading in each of the two daily forms.
+
+    The last-reading form keeps a value only on days with one; the padded form also
+    on the days without any row that follow such a day. Readings are reduced to one row
+    per day before they are melted.
+    """
+    values = survey_value_columns(survey, time_column)
+    observed = daily_max(parsed_readings(survey, time_column), DAY, values)
+    long = melt(observed, [DAY], values, COUNTRY, VALUE)
+    own = Window.partitionBy(COUNTRY).orderBy(DAY)
+    held = F.coalesce(F.date_diff(F.lead(DAY).over(own), DAY), F.lit(1))
+    read = F.col(VALUE).isNotNull()
+    per_country = long.withColumn("held", held).groupBy(COUNTRY).agg(
+        F.sum("held").cast("bigint").alias("calendar_days"),
+        F.count_if(read).alias("last_days"),
+        F.coalesce(F.sum(F.when(read, F.col("held"))), F.lit(0)).cast("bigint").alias("pad_days"),
+    )
+    return per_country.select(
+        COUNTRY,
+        "calendar_days",
+        "last_days",
+        F.try_divide("last_days", "calendar_days").alias("last_share"),
+        "pad_days",
+        F.try_divide("pad_days", "calendar_days").alias("pad_share"),
+    )
+
+
+def survey_last_zero_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each country's daily survey rests on readings, in last-reading and in max-and-pad form."""
+    return edition_coverage(read_survey(spark, tables_dir))
+
+
 def survey_earliest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five readings in time order (the text sorts in time order)."""
     survey = read_survey(spark, tables_dir).select(SURVEY_TIME_COLUMN)
@@ -208,3 +241,13 @@ SURVEY_EARLIEST_READINGS_SQL = """
 SELECT (row_number() OVER (ORDER BY date_time))::INTEGER AS position, date_time
 FROM mask_survey ORDER BY date_time LIMIT 5
 """
+
+SURVEY_LAST_ZERO_COVERAGE_SQL = _READINGS_LONG_SQL + """
+, cal AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM r),
+days AS (SELECT DISTINCT d FROM r),
+src AS (SELECT cal.d, (SELECT max(days.d) FROM days WHERE days.d <= cal.d) AS sd FROM cal),
+obs AS (SELECT country, d, count(v) > 0 AS has FROM long GROUP BY 1, 2),
+k AS (SELECT obs.country, count(*) AS calendar_days, count(*) FILTER (obs.has AND src.d = src.sd) AS last_days,
+             count(*) FILTER (obs.has) AS pad_days FROM src JOIN obs ON obs.d = src.sd GROUP BY 1)
+SELECT country, calendar_days, last_days, last_days / calendar_days AS last_share, pad_days, pad_days / calendar_days AS pad_share FROM k
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 
-from epiflow.plans.encodings import encode_codes
+from epiflow.plans.encodings import encode_codes, encode_one_hot, slot_names
 from epiflow.plans.enrich import enrich, read_facts_file
 from epiflow.plans.survey import read_survey_file, survey_max_pad
 
@@ -89,3 +89,19 @@ def test_text_files_with_plain_country_names(spark, tmp_path):
         ("France", 0, 0, 0), ("France", 2, 0, 10), ("France", 5, 0, 10),
         ("Italy", 9, 0, 40), ("Namibia", 1, 0, 0), ("United Kingdom", 11, 0, 2.5),
     ]
+
+
+def test_one_hot_slots_follow_the_values(spark):
+    """One slot per country and day, each row with a 1 in its own; the table stays two columns wide."""
+    facts, survey = _frames(spark)
+    enriched = enrich(facts, survey_max_pad(survey))
+    table = encode_one_hot(enriched)
+    names = slot_names(table)
+    assert table.columns == ["features", "new_confirmed"]
+    assert [n for n in names if "_is_" in n] == [
+        "country_name_is_France", "country_name_is_Italia", "country_name_is_Namibia",
+        "date_is_20200302", "date_is_20200304", "date_is_20200307",
+    ]
+    found = sorted(tuple(n for n, v in zip(names, r["features"].toArray()) if "_is_" in n and v == 1) for r in table.collect())
+    assert found == sorted((f"country_name_is_{r.country_name}", f"date_is_{r.date:%Y%m%d}") for r in enriched.collect())
+    assert encode_one_hot(enriched.limit(0)).count() == 0
