@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 
 from epiflow.functions.hashing import location_day_identity, seeded_hash32
-from epiflow.ml.regressor import MLPRegressionModel, MLPRegressor
+from epiflow.ml.regressor import DEFAULT_SHARDS, MLPRegressionModel, MLPRegressor
 from epiflow.ml.runlog import Run, RunLog
 from epiflow.ml.scaler import StandardScaler
 from epiflow.operators.aggregates import r_squared
@@ -33,7 +33,7 @@ from epiflow.plans.encodings import encode_codes_sized, features_codes
 from epiflow.plans.enrich import enrich
 from epiflow.plans.survey import survey_max_pad
 from epiflow.session import new_path
-from epiflow.sources.tables import LABEL, read_facts, read_runs, read_survey
+from epiflow.sources.tables import LABEL, read_facts, read_survey
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,11 @@ ID_COLUMNS = ("key", "date")
 EXPERIMENT = "mask_mlp_pipeline"
 
 
+def utc_now() -> dt.datetime:
+    """The time in UTC, without a zone, as run logs keep it."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
 @dataclass
 class Split:
     train: DataFrame
@@ -142,19 +147,23 @@ def _one_row(spark: SparkSession, schema: str, row: tuple) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-def train_and_score_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coded features, exact 67/33 split, scaler on train, MLP (100,50,25,10,5) for 10 epochs, test R²."""
+def train_and_score_mlp(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """Coded features, exact 67/33 split, scaler on train, MLP (100,50,25,10,5) for 10 epochs, test R².
+
+    Here and in the other training jobs ``shards`` tasks train side by side; raise it on
+    a large cluster. Like the seed, it is part of what defines the model.
+    """
     split = split_features(coded_feature_table(spark, tables_dir))
-    _, _, scored = fit_separate(split)
+    _, _, scored = fit_separate(split, numShards=shards)
     r2 = holdout_r2(scored)
     split.release()
     return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, r2))
 
 
-def mlp_epoch_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training loss after each of the 10 epochs."""
+def mlp_epoch_loss(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """The model's loss over all training rows after each of the 10 epochs."""
     split = split_features(coded_feature_table(spark, tables_dir))
-    _, network, _ = fit_separate(split)
+    _, network, _ = fit_separate(split, numShards=shards, lossOf="model")
     split.release()
     rows = [(i + 1, float(v)) for i, v in enumerate(network.loss_curve)]
     return spark.createDataFrame(rows, "epoch int, loss double")
@@ -174,27 +183,30 @@ def save_and_log(model: PipelineModel, runs: RunLog, experiment: str, started: d
     path = new_path(runs.spark, "models")
     model.write().save(path)
     run = Run(
-        experiment=experiment, started_at=started, ended_at=dt.datetime.now(), status="FINISHED",
+        experiment=experiment, started_at=started, ended_at=utc_now(), status="FINISHED",
         model_path=path, hidden_layers=list(hidden), max_iter=epochs, test_size=TEST_FRACTION,
         n_train=split.n_train, n_test=split.n_test, r2=r2,
     )
     return runs.register(run), path
 
 
-def chained_run(spark: SparkSession, tables_dir: str, runs: RunLog, experiment: str = EXPERIMENT):
+def chained_run(
+    spark: SparkSession, tables_dir: str, runs: RunLog, experiment: str = EXPERIMENT, shards: int = DEFAULT_SHARDS
+):
     """Build features, fit the chained model, save it and log the run; returns the split, run id, path and R²."""
-    started = dt.datetime.now()
+    started = utc_now()
     split = split_features(coded_feature_table(spark, tables_dir))
-    model, scored = fit_chained(split)
+    model, scored = fit_chained(split, numShards=shards)
     r2 = holdout_r2(scored)
     run_id, path = save_and_log(model, runs, experiment, started, split, HIDDEN, EPOCHS, r2)
     return split, run_id, path, r2
 
 
-def train_and_score_chained_model(spark: SparkSession, tables_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
-    """Fit scaler + MLP as one model, save it whole and log the run."""
-    runs = fresh_run_log(spark, read_runs(spark, tables_dir))
-    split, run_id, path, r2 = chained_run(spark, tables_dir, runs, experiment)
+def train_and_score_chained_model(
+    spark: SparkSession, tables_dir: str, runs: RunLog, experiment: str = EXPERIMENT, shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """Fit scaler + MLP as one model, save it whole and add the run to ``runs``."""
+    split, run_id, path, r2 = chained_run(spark, tables_dir, runs, experiment, shards)
     split.release()
     return _one_row(
         spark, "run_id string, experiment string, model_path string, n_train bigint, n_test bigint, r2 double",
@@ -202,10 +214,10 @@ def train_and_score_chained_model(spark: SparkSession, tables_dir: str, experime
     )
 
 
-def train_deep_long_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_deep_long_model(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Hidden layers (100, 25, 5), up to 500 epochs with early stopping; the model is saved."""
     split = split_features(coded_feature_table(spark, tables_dir))
-    model, scored = fit_chained(split, DEEP_HIDDEN, DEEP_EPOCHS)
+    model, scored = fit_chained(split, DEEP_HIDDEN, DEEP_EPOCHS, numShards=shards)
     model.write().save(new_path(spark, "models"))
     epochs_run = len(model.stages[-1].loss_curve)
     r2 = holdout_r2(scored)
@@ -232,10 +244,10 @@ def score_latest_logged_model(spark: SparkSession, tables_dir: str, runs: RunLog
     )
 
 
-def model_save_load_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Save the fitted chained model, reload it and compare its predictions row by row."""
     split = split_features(coded_feature_table(spark, tables_dir))
-    model, _ = fit_chained(split)
+    model, _ = fit_chained(split, numShards=shards)
     path = new_path(spark, "models")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
@@ -261,7 +273,7 @@ def batch_score_all_facts(spark: SparkSession, tables_dir: str, runs: RunLog, ex
     return spark.read.parquet(out)
 
 
-def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Whole job, integer-code edition: separate fit, then chained fit on another split."""
     survey, facts = read_survey(spark, tables_dir), read_facts(spark, tables_dir)
     daily = survey_max_pad(survey)
@@ -269,9 +281,9 @@ def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str) -> Da
     features = cached_features(with_split_hash(features_codes(facts, survey, keep=ID_COLUMNS)))
     log.info("feature rows: %d", features.count())
     first = split_features(features, SEED)
-    _, _, scored = fit_separate(first)
+    _, _, scored = fit_separate(first, numShards=shards)
     second = split_features(features, SEED + 1)
-    _, chained_scored = fit_chained(second)
+    _, chained_scored = fit_chained(second, numShards=shards)
     rows = [
         ("separate", first.n_train, first.n_test, holdout_r2(scored)),
         ("chained", second.n_train, second.n_test, holdout_r2(chained_scored)),
@@ -280,19 +292,19 @@ def mask_regression_codes_end_to_end(spark: SparkSession, tables_dir: str) -> Da
     return spark.createDataFrame(rows, "fit string, n_train bigint, n_test bigint, r2 double")
 
 
-def regression_last_value(facts: DataFrame, survey: DataFrame) -> tuple[Split, float | None]:
+def regression_last_value(facts: DataFrame, survey: DataFrame, shards: int = DEFAULT_SHARDS) -> tuple[Split, float | None]:
     """Last-reading survey, enrichment, integer codes, exact split and the separate fit; returns split and R²."""
     features = cached_features(with_split_hash(features_codes(facts, survey, keep=ID_COLUMNS, mode="last_zero")))
     split = split_features(features)
-    _, _, scored = fit_separate(split)
+    _, _, scored = fit_separate(split, numShards=shards)
     r2 = holdout_r2(scored)
     split.release()
     return split, r2
 
 
-def mask_regression_last_value_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mask_regression_last_value_end_to_end(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Whole job, last-reading edition, from the Parquet tables."""
-    split, r2 = regression_last_value(read_facts(spark, tables_dir), read_survey(spark, tables_dir))
+    split, r2 = regression_last_value(read_facts(spark, tables_dir), read_survey(spark, tables_dir), shards)
     return _one_row(spark, "n_train bigint, n_test bigint, r2 double", (split.n_train, split.n_test, r2))
 
 
@@ -308,13 +320,14 @@ def one_hot_feature_table(facts: DataFrame, survey: DataFrame) -> tuple[DataFram
     return cached_features(with_split_hash(fill_nulls(coded, 0))), sizes
 
 
-def mask_regression_one_hot_logged(spark: SparkSession, tables_dir: str, experiment: str = "mask_mlp_one_hot") -> DataFrame:
-    """Whole job, one-hot edition: train, save and log the run, reload from the log, score."""
-    started = dt.datetime.now()
+def mask_regression_one_hot_logged(
+    spark: SparkSession, tables_dir: str, runs: RunLog, experiment: str = "mask_mlp_one_hot", shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """Whole job, one-hot edition: train, save and add the run to ``runs``, reload the model from there, score."""
+    started = utc_now()
     features, sizes = one_hot_feature_table(read_facts(spark, tables_dir), read_survey(spark, tables_dir))
     split = split_features(features)
-    model, scored = fit_chained(split, one_hot=sizes)
-    runs = fresh_run_log(spark, read_runs(spark, tables_dir))
+    model, scored = fit_chained(split, one_hot=sizes, numShards=shards)
     save_and_log(model, runs, experiment, started, split, HIDDEN, EPOCHS, holdout_r2(scored))
     _, path, _ = latest_model(runs, experiment)
     rescored = PipelineModel.load(path).transform(split.test)
