@@ -62,17 +62,16 @@ def test_one_hot_features_have_one_hot_per_group(spark):
     con = duck_views(folder)
     n_countries, n_days = con.execute("SELECT count(DISTINCT country_name), count(DISTINCT date) FROM covid_facts").fetchall()[0]
     df = encodings.build_features_one_hot(spark, folder)
-    countries = [c for c in df.columns if c.startswith("country_name_")]
-    days = [c for c in df.columns if c.startswith("date_")]
+    names = encodings.slot_names(df)
+    countries = {i for i, n in enumerate(names) if n.startswith("country_name_is_")}
+    days = {i for i, n in enumerate(names) if n.startswith("date_is_")}
     assert (len(countries), len(days)) == (n_countries, n_days)
-    from pyspark.sql import functions as F
-
-    def total(cols):
-        return F.aggregate(F.array(*[F.col(f"`{c}`") for c in cols]), F.lit(0), lambda acc, x: acc + x)
-
-    sums = df.select(total(countries).alias("a"), total(days).alias("b"))
-    assert sums.where("a <> 1 OR b <> 1").count() == 0
-    assert df.count() == con.execute("SELECT count(*) FROM covid_facts").fetchall()[0][0]
+    rows = df.collect()
+    assert len(rows) == con.execute("SELECT count(*) FROM covid_facts").fetchall()[0][0]
+    for row in rows:
+        hot = {i: row["features"][i] for i in map(int, row["features"].indices)} if hasattr(row["features"], "indices") else dict(enumerate(row["features"]))
+        for group in (countries, days):
+            assert [v for i, v in hot.items() if i in group and v] == [1.0]
 
 
 def test_sample_rows_come_from_the_table_and_repeat(spark, folder):
