@@ -3,8 +3,11 @@
 The counts of words and word pairs are gathered over the whole training text and
 quantised: an n-gram of level q is put into the filter q times, once for each
 level up to its own. Asking for the levels one after the other until one is
-missing gives the count back, to within a factor of two. Workers hold the filter
-and build every smoothed probability from such questions.
+missing gives the count back. Levels stand for 1 to 8, 10, 12, 14, 16, 20, ... and a count
+in between takes the one below or above by chance, so that sums of many counts come
+out right. Workers hold the filter and build every smoothed probability from such
+questions. The chances of all words after a given one add up to 1, apart from that
+chance and with the share that the filter's wrong answers take counted in.
 
 The filter's size has a bound whatever the corpus: at most ``MOST_ENTRIES`` for each
 n-gram length. While they suffice, every n-gram is in it. On a larger corpus it holds
@@ -19,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +34,22 @@ from epiflow.sources.tables import read_table
 FOLDS = 7
 # The token after a text's last word, and before its first. No word holds a blank.
 END = b" "
-MOST_ENTRIES = 2**26
-BITS_PER_ENTRY, PROBES = 12, 4
+MOST_ENTRIES = 2**27
+BITS_PER_ENTRY, PROBES = 14, 6
+# How often the filter takes an absent n-gram for a present one.
+FALSE_SHARE = (1 - math.exp(-PROBES / BITS_PER_ENTRY)) ** PROBES
+# What the levels stand for.
+LEVEL_COUNTS = np.array([1, 2, 3, *(c * 2**k for k in range(60) for c in (4, 5, 6, 7))], np.int64)
 # The filter has this many parts, each built on its own. Pairs are summed in groups
 # of about GROUP_PAIRS keys, one or more to a part.
 PARTS = 1024
 GROUP_PAIRS = 1_000_000
-# Weight of the word's own frequency against the counts that follow a word.
-BACKOFF = 40.0
-# The most frequent words, at most this many and this long, are counted in place; the rest meet their counts in a join.
-HEAD_WORDS, HEAD_BYTES = 700_000, 64
-FLUSH_WORDS, FLUSH_PAIRS = 400_000, 3_000_000
+# Weight of the word's own frequency against the counts that follow a word, and how
+# much it rises with the number of pairs that are expected to be there by mistake.
+BACKOFF, BACKOFF_PER_MISTAKE = 40.0, 4.0
+# The most frequent words, at most so many, are counted in place; the rest meet their counts in a join.
+HEAD_WORDS = 700_000
+FLUSH_WORDS, FLUSH_PAIRS = 200_000, 3_000_000
 MIX, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -126,19 +135,28 @@ def count_pairs(batches, split: int):
         yield packed_groups(*np.unique(np.concatenate(waiting), return_counts=True), split)
 
 
-def level_of(counts: np.ndarray) -> np.ndarray:
-    """1 for a count of 1, 2 from 2 on, 3 from 4 on, and so on."""
-    return np.floor(np.log2(counts) + 1e-9).astype(np.int64) + 1
+def level_of(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The level of each count, from 1 on; between two levels a hash of the key decides, with the chances that keep the mean."""
+    below = np.searchsorted(LEVEL_COUNTS, counts, side="right")
+    low, high = LEVEL_COUNTS[below - 1], LEVEL_COUNTS[below]
+    draw = ((keys * ODD) >> np.uint64(40)).astype(np.float64) / 2**24
+    return below + (draw < (counts - low) / (high - low))
+
+
+def level_column(n: str) -> Column:
+    """The level just below a count."""
+    octave = f"greatest(0, int(log2({n}) + 1e-9) - 2)"
+    return F.expr(f"4 * {octave} + {n} DIV shiftleft(1L, {octave})")
 
 
 def packed_levels(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Keys packed into one row for each part of the filter and level."""
-    group = part_of(keys) * 64 + level_of(counts)
+    group = part_of(keys) * 256 + level_of(keys, counts)
     order = np.argsort(group, kind="stable")
     groups, first = np.unique(group[order], return_index=True)
     keys = keys[order]
     packed = [keys[a:b].tobytes() for a, b in zip(first, [*first[1:], len(order)])]
-    return pa.RecordBatch.from_arrays([pa.array(groups // 64), pa.array(groups % 64), pa.array(packed, pa.binary())], ["part", "level", "packed"])
+    return pa.RecordBatch.from_arrays([pa.array(groups // 256), pa.array(groups % 256), pa.array(packed, pa.binary())], ["part", "level", "packed"])
 
 
 def sum_group(rows: pa.Table) -> pa.Table:
@@ -156,11 +174,11 @@ def pair_names(keys: np.ndarray) -> list[bytes]:
 
 
 def unpack_pairs(batches):
-    """One row for each packed pair, with the least count of its level."""
+    """One row for each packed pair, with the count of its level."""
     for batch in batches:
         for packed, level in zip(batch.column("packed").to_pylist(), batch.column("level").to_pylist()):
             names = pair_names(np.frombuffer(packed, np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(np.full(len(names), 1 << (level - 1)))], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(np.full(len(names), LEVEL_COUNTS[level - 1]))], ["word", "n"])
 
 
 def bit_places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int) -> list[np.ndarray]:
@@ -187,13 +205,17 @@ def build_part(rows: pa.Table, first: int) -> pa.Table:
 
 
 class NgramFilter:
-    """The filter's parts in one array of bytes."""
-
-    def __init__(self, parts: dict[int, bytes]):
-        sizes = np.array([len(parts.get(i, b"")) for i in range(PARTS)], np.int64)
-        self.offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]]) * 8
-        self.sizes = np.maximum(sizes * 8, 1).astype(np.uint64)
-        self.bytes = np.frombuffer(b"".join(parts.get(i, b"") for i in range(PARTS)) + b"\0", np.uint8)
+    """The filter's parts in one array of bytes, from a table of ``part`` and ``bits``."""
+
+    def __init__(self, parts: pa.Table):
+        numbers, bits = parts.column("part").to_numpy(), parts.column("bits")
+        sizes, starts = np.zeros(PARTS, np.int64), np.zeros(PARTS, np.int64)
+        sizes[numbers] = pc.binary_length(bits).to_numpy()
+        starts[numbers] = np.cumsum(sizes[numbers]) - sizes[numbers]
+        self.offsets, self.sizes = starts * 8, np.maximum(sizes * 8, 1).astype(np.uint64)
+        self.bytes = np.zeros(sizes.sum() + 1, np.uint8)
+        for number, own in zip(numbers, chain.from_iterable(bits.iterchunks())):
+            self.bytes[starts[number] : starts[number] + sizes[number]] = np.frombuffer(own.as_buffer(), np.uint8)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, 0 if the filter doesn't hold it: ask for 1, 2, ... until one is missing."""
@@ -212,30 +234,51 @@ class NgramFilter:
 
 
 class LanguageModel:
-    """Word probabilities given the word before, from counts that the filter remembers."""
+    """Word probabilities given the word before, from counts that the filter remembers.
 
-    def __init__(self, counts: NgramFilter, unit: int, total: float, unknown: float):
-        self.counts, self.unit, self.total, self.unknown = counts, unit, total, unknown
+    ``first`` is the lowest level in the filter, ``total`` the number of training tokens,
+    ``distinct`` that of different ones and ``unknown`` the chance of all others.
+    ``head`` has the hashes of the most frequent words, sorted, and their exact counts.
+    """
 
-    def count(self, levels: np.ndarray) -> np.ndarray:
-        """The middle of what a level stands for; 0 for level 0."""
-        return np.where(levels > 0, 1.5 * self.unit * 2.0 ** (levels - 1.0), 0.0)
+    def __init__(self, counts: NgramFilter, head: tuple[np.ndarray, np.ndarray], first: int, total: int, distinct: int, unknown: float):
+        self.counts, self.head, self.first, self.total, self.unknown = counts, head, first, max(1, total), unknown
+        # Among all words, what seems to follow a given one without ever doing so: each such pair has the lowest count
+        # that is believed. That is the filter's second level if there is a table to ask about the first.
+        wrong = 1 if first == 1 else 2
+        self.mistaken = FALSE_SHARE**wrong * distinct * float(LEVEL_COUNTS[first + wrong - 2])
+        self.backoff = BACKOFF + BACKOFF_PER_MISTAKE * self.mistaken
+
+    def held(self, keys: np.ndarray) -> np.ndarray:
+        """Counts that the filter has for n-grams, 0 for those that it doesn't hold or, if there is a table of the rare ones, may hold by mistake."""
+        levels = self.counts.levels(keys)
+        return np.where(levels > (self.first > 1), LEVEL_COUNTS[self.first - 2 + levels], 0).astype(np.float64)
+
+    def head_counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Exact counts of the words that are among the most frequent, 0 for others."""
+        known, counts = self.head
+        if not len(known):
+            return np.zeros(len(hashes), np.int64)
+        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        return np.where(known[place] == hashes, counts[place], 0)
 
     def held_counts(self, hashes: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        """Counts of each token, of the one before it and of the two together; 0 if the filter doesn't hold them."""
-        own = self.count(self.counts.levels(hashes))[numbers]
+        """Counts of each token, of the one before it and of the two together; 0 if unknown here."""
+        own = self.head_counts(hashes).astype(np.float64)
+        own[own == 0] = self.held(hashes[own == 0])
+        own = own[numbers]
         # Every text closes with its end, which so comes before the next one's first token.
-        return [own, np.roll(own, 1), self.count(self.counts.levels(pair_keys(hashes[numbers], lengths)))]
+        return [own, np.roll(own, 1), self.held(pair_keys(hashes[numbers], lengths))]
 
     def log_chances(self, own: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """log10 probability of each token. All words without a count are one unknown word."""
         alone = np.where(own > 0, (1 - self.unknown) * own / self.total, self.unknown)
-        return np.log10((np.minimum(pairs, before) + BACKOFF * alone) / (before + BACKOFF))
+        return np.log10((np.minimum(pairs, before) + self.backoff * alone) / (before + self.mistaken + self.backoff))
 
     def log_chance(self) -> Column:
         """The same for columns ``own``, ``before`` and ``pair``."""
         alone = F.when(F.col("own") > 0, (1 - self.unknown) * F.col("own") / self.total).otherwise(self.unknown)
-        return F.log10((F.least("pair", "before") + BACKOFF * alone) / (F.col("before") + BACKOFF))
+        return F.log10((F.least("pair", "before") + self.backoff * alone) / (F.col("before") + self.mistaken + self.backoff))
 
 
 def pack_words(batches):
@@ -255,12 +298,7 @@ def first_level(sizes: DataFrame) -> int:
     return first
 
 
-def middle_count() -> Column:
-    """The middle of the level of a count ``n``, 0 without one."""
-    return F.when(F.col("n") > 0, 1.5 * F.pow(F.lit(2.0), F.floor(F.log2("n") + 1e-9))).otherwise(0.0)
-
-
-def train(training: DataFrame, words: DataFrame, tokens: int) -> tuple[LanguageModel, DataFrame | None]:
+def train(training: DataFrame, words: DataFrame, tokens: int, distinct: int) -> tuple[LanguageModel, DataFrame | None]:
     """Gather the counts of all pairs, put them and the words' into the filter, and collect it (its size is bounded).
 
     Pairs too rare for the filter come as a table ``word, n``; it is None when the filter holds all.
@@ -274,48 +312,50 @@ def train(training: DataFrame, words: DataFrame, tokens: int) -> tuple[LanguageM
     if tokens > MOST_ENTRIES:
         pairs = write_and_reread(training.sparkSession, pairs, "pair_levels")
         of_pairs = pairs.groupBy("level").agg(F.sum(F.expr("octet_length(packed) div 8")).alias("size"))
-        of_words = words.groupBy((F.floor(F.log2("n") + 1e-9) + 1).alias("level")).agg(F.count("*").alias("size"))
+        of_words = words.groupBy(level_column("n").alias("level")).agg(F.count("*").alias("size"))
         first = max(first_level(of_pairs), first_level(of_words))
     if first > 1:
-        rare = map_batches(pairs.where(F.col("level") < first).select("level", "packed"), unpack_pairs, "word binary, n long")
+        rare = map_batches(pairs.where(F.col("level") <= first).select("level", "packed"), unpack_pairs, "word binary, n long")
     held = pairs.union(map_batches(words, pack_words, kind)).where(F.col("level") >= first)
-    parts = held.groupBy("part").applyInArrow(lambda rows: build_part(rows, first), "part long, bits binary").collect()
+    parts = held.groupBy("part").applyInArrow(lambda rows: build_part(rows, first), "part long, bits binary").toArrow()
     # Words seen once tell how often an unknown word comes.
-    total, unseen = words.agg(F.sum(middle_count()), F.count_if(F.col("n") == 1)).first()
-    unknown = min(0.5, ((unseen or 0) + 1) / (tokens + 2))
-    return LanguageModel(NgramFilter({r["part"]: bytes(r["bits"]) for r in parts}), 1 << (first - 1), total or 1.0, unknown), rare
+    unseen = words.where("n = 1").count()
+    unknown = min(0.5, (unseen + 1) / (tokens + 2))
+    return LanguageModel(NgramFilter(parts), most_frequent(words), first, tokens, distinct, unknown), rare
 
 
-def head_counts(words: DataFrame) -> dict[bytes, int]:
-    """Counts of the most frequent words: all down to the count from which there are at most ``HEAD_WORDS``."""
-    short = words.where(F.octet_length("word") <= HEAD_BYTES)
-    steps = short.groupBy(F.floor(F.log2("n") * 8).cast("int").alias("step")).count().orderBy(F.desc("step")).collect()
+def most_frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the most frequent words: all down to the count from which there are at most ``HEAD_WORDS``."""
+    step = F.floor(F.log2("n") * 8).cast("int")
     least, held = None, 0
-    for row in steps:
+    for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
         held += row["count"]
         if held > HEAD_WORDS:
             break
         least = row["step"]
     if least is None:
-        return {}
-    table = short.where(F.floor(F.log2("n") * 8) >= least).toArrow()
-    return dict(zip(table["word"].cast(pa.binary()).to_pylist(), table["n"].to_pylist()))
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    # The hash with seed 42 that ``Vocabulary`` takes as well.
+    table = words.where(step >= least).select(F.xxhash64("word").alias("hash"), "n").toArrow()
+    hashes, counts = table["hash"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], counts[order]
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, head: dict[bytes, int]) -> DataFrame:
-    """One row for each text, one for each of its words whose count is not in ``head``, and the counts it still asks for.
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row for each text, one for each of its words whose count the model doesn't have exactly, and the counts it still asks for.
 
     The first kind has ``score``, the log10 probability of the text, and sums over
-    the words in ``head``; its ``word`` is a blank and the row's number, which no
+    the other words; its ``word`` is a blank and the row's number, which no
     word equals and which spreads these rows in a later join. Tokens with a count
     that is too rare for the filter are left out of ``score``. Each has a number
     ``ask``, a row for its pair with the counts that are known, and a row for each
     word whose count is not; ``role`` tells them apart.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model, head))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        model, head = shared.value
+        model = shared.value
         for batch in slices(batches):
             vocabulary = Vocabulary()
             numbers, lengths = vocabulary.tokens(text_bytes(batch))
@@ -323,9 +363,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, head: dict[bytes, int]) -
             hashes = np.array(vocabulary.hashes, np.uint64)
             held = model.held_counts(hashes, numbers, lengths)
             chances = model.log_chances(*held)
-            asks = np.flatnonzero(np.min(held, axis=0) == 0) if model.unit > 1 else np.zeros(0, np.int64)
+            asks = np.flatnonzero(np.min(held, axis=0) == 0) if model.first > 1 else np.zeros(0, np.int64)
             chances[asks] = 0.0
-            counts = np.array([head.get(w, 0) for w in vocabulary], np.int64)
+            counts = model.head_counts(hashes)
             known = counts[numbers] > 0
             sums = [np.bincount(text, v, len(lengths)) for v in (chances, known, np.log10(counts + 1.0)[numbers])]
             row = batch.column("row").to_numpy()
@@ -374,11 +414,11 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = map_batches(training.select("text"), count_words, "word string, n long")
     words = write_and_reread(spark, counted.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model, rare = train(training, words, tokens)
-    scored = score_texts(docs, model, head_counts(words))
+    model, rare = train(training, words, tokens, distinct)
+    scored = score_texts(docs, model)
     counts = words.select(F.col("word").cast("binary").alias("word"), "n")
     met = scored.join(counts if rare is None else counts.union(rare), "word", "left")
-    asked = {c: F.max(F.when(F.col("role") == c, middle_count())) for c in ("own", "before", "pair")}
+    asked = {c: F.max(F.when(F.col("role") == c, F.coalesce("n", F.lit(0)).cast("double"))) for c in ("own", "before", "pair")}
     found = met.repartition("row").groupBy("row", "ask").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),

@@ -189,7 +189,8 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     branching = F.when(~F.col("whole"), F.col("edges")).alias("edges")
     paths = write_and_reread(spark, paths.select("anchor", "doc_id", "doc_key", "start", stop, branching), "paths")
     edges = paths.where("edges IS NOT NULL").select("anchor", "doc_id", "doc_key", "start", F.posexplode("edges").alias("step", "edge"))
-    repeated = edges.groupBy("anchor", "edge").count().where("count > 1")
+    # Written first, so that the join below can split an edge that very many documents have.
+    repeated = write_and_reread(spark, edges.groupBy("anchor", "edge").count().where("count > 1").drop("count"), "edges")
     single = edges.join(repeated, ["anchor", "edge"], "left_semi").selectExpr("doc_id", "doc_key", "start + step AS start", "start + step AS stop")
     compact = paths.where("edges IS NULL").select("doc_id", "doc_key", "start", "stop")
     return compact.unionByName(single).groupBy("doc_id", "doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
