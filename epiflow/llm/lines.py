@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from epiflow.llm.texts import set_aside
 from epiflow.operators.layout import write_and_reread
 from epiflow.sources.tables import read_table
 
@@ -127,15 +128,17 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     """``docs`` with later copies of repeated runs deleted from ``text``, and ``deleted``, their line spans.
 
     Rows that repeat another row's id and text count as one document and are
-    edited alike. A null text stays null. Other columns are kept as they are.
+    edited alike. A null text stays null. Other columns are kept as they are, but for
+    one that is called ``deleted``, which is replaced.
     """
+    docs, names = set_aside(docs.drop("deleted"), ("doc_id", "text"))
     runs = write_and_reread(docs.sparkSession, run_ranks(line_ids(docs), least_words), "line_runs")
     gone = later_copies(runs).select(F.col("doc_id").alias("gone_id"), F.col("doc_key").alias("gone_key"), "spans")
     kept = "filter(split(text, '\\n'), (l, i) -> NOT exists(spans, s -> i BETWEEN s.start AND s.stop))"
     columns = [F.expr(f"IF(spans IS NULL, text, array_join({kept}, '\\n'))").alias(c) if c == "text" else docs[c] for c in docs.columns]
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.expr(DOC_KEY) == gone["gone_key"]), "left").select(
         *columns, F.coalesce("spans", F.expr("array()")).alias("deleted")
-    )
+    ).withColumnsRenamed(names)
 
 
 def dedup_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

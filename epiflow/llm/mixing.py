@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiflow.llm.texts import set_aside
 from epiflow.operators.joins import broadcast_if_small
 from epiflow.sources.tables import read_table
 
@@ -65,9 +66,10 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None) -
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = SEED) -> DataFrame:
     """The mixture: every column of ``docs`` and ``copy``, 1 and up, in random order.
 
-    Repeated rows are drawn alike. A null source is a source of its own; a source
+    A column of ``docs`` that is called ``copy`` is replaced. Repeated rows are drawn alike. A null source is a source of its own; a source
     whose texts are all empty or null has no text to weigh and is left out.
     """
+    docs, names = set_aside(docs.drop("copy"), ("doc_id", "text", "source"))
     rates, _ = broadcast_if_small(repetition_rates(docs, weights))
     # The upper 53 bits of a hash, as a number from 0 to just under 1.
     chance = f"shiftrightunsigned(xxhash64({seed}, i, doc_id, text), 11) / 9007199254740992D"
@@ -82,6 +84,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
         .repartition("place")
         .sortWithinPartitions("place")
         .drop("place")
+        .withColumnsRenamed(names)
     )
 
 

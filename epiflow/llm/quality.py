@@ -16,15 +16,16 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiflow.llm.calibration import Calibration, fit_calibration
-from epiflow.llm.texts import held_out, labelled_sample, map_batches, text_bytes
+from epiflow.llm.texts import held_out, labelled_sample, map_batches, set_aside, text_bytes
 from epiflow.sources.tables import read_table
 
 FOLDS = 4
 GOOD_SCORE = 0.7
-SAMPLE_PER_CLASS = 4000
-SAMPLE_BYTES = 8000
+# Labelled texts of each class to learn from, and blocks of them that a dictionary is made of.
+SAMPLE_PER_CLASS, DICTIONARY_BLOCKS = 4000, 3000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 # Texts are compressed in blocks of this size, so that the dictionary counts in
@@ -76,24 +77,49 @@ class CompressionClassifier:
         return scores
 
 
+def text_blocks(batches):
+    """The blocks of each text, numbered, in which it is also compressed later."""
+    for batch in batches:
+        rows = [
+            (label, draw, start, text[start : start + BLOCK_BYTES])
+            for label, draw, text in zip(batch.column("label").to_pylist(), batch.column("draw").to_pylist(), text_bytes(batch))
+            for start in range(0, len(text), BLOCK_BYTES)
+        ]
+        columns = list(zip(*rows)) or [()] * 4
+        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["label", "draw", "start", "block"])
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
-    """Learn from a bounded sample: per class at most ``SAMPLE_PER_CLASS`` texts of ``SAMPLE_BYTES`` bytes.
+    """Learn from a bounded sample of labelled rows: at most ``SAMPLE_PER_CLASS`` whole texts of each class.
 
-    Even positions of the sample build the dictionaries, odd ones calibrate.
-    Without texts of both classes there is nothing to compare: every text then
-    gets the share of good labels, or 1 if there are no labels at all.
+    Half of the texts make the dictionaries, from blocks drawn from all their parts;
+    the others are measured where they are and calibrate. If a class has no text in
+    either half there is nothing to compare: every text then gets the share of
+    good labels, or 1 if there are no labels at all.
     """
     sample, sizes = labelled_sample(docs, labels, "quality", folds=FOLDS, per_class=SAMPLE_PER_CLASS)
-    rows = sample.selectExpr("label", "draw", f"substring(encode(text, 'UTF-8'), 1, {SAMPLE_BYTES}) AS text").collect()
-    rows = sorted((r["draw"], int(r["label"]), bytes(r["text"])) for r in rows if r["text"])
-    by_class = [[text for _, y, text in rows if y == k] for k in (0, 1)]
-    if min(map(len, by_class)) < 20:
-        total = sum(sizes.values())
-        return CompressionClassifier([], None, sizes.get(1, 0) / total if total else 1.0)
-    model = CompressionClassifier([dictionary(texts[::2]) for texts in by_class], None, 0.0)
-    measured = [model.measure(texts[1::2]) for texts in by_class]
-    truth = np.repeat([0, 1], [len(m) for m in measured])
-    model.calibration = fit_calibration(np.concatenate(measured), truth, sizes)
+    sample = sample.where("octet_length(text) > 0")
+    blocks = map_batches(sample.where("draw % 2 = 0").select("label", "draw", "text"), text_blocks, "label int, draw long, start long, block binary")
+    place = F.xxhash64("draw", "start")
+    drawn = [blocks.where(F.col("label") == y).orderBy(place, "block").limit(DICTIONARY_BLOCKS).select("block") for y in (0, 1)]
+    texts = [[bytes(row[0]) for row in own.collect()] for own in drawn]
+    total = sum(sizes.values())
+    model = CompressionClassifier([], None, sizes.get(1, 0) / total if total else 1.0)
+    if not all(texts):
+        return model
+    model.dictionaries = [dictionary(own) for own in texts]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches):
+        for batch in batches:
+            found = shared.value.measure(text_bytes(batch))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found[:, 0]), pa.array(found[:, 1])], ["label", "gain", "size"])
+
+    rest = sample.where("draw % 2 != 0").select("label", "text")
+    measured = map_batches(rest, measure, "label int, gain double, size double").orderBy("label", "gain", "size").toPandas()
+    if measured["label"].nunique() == 2:
+        model.calibration = fit_calibration(measured[["gain", "size"]].to_numpy(), measured["label"].to_numpy(), sizes)
     return model
 
 
@@ -137,6 +163,12 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns."""
-    columns = docs.columns
-    return score_texts(docs, fit(docs, labels), columns).where(f"score >= {GOOD_SCORE}").select(*columns)
+    """The documents that the classifier accepts, with all their columns, whatever their names.
+
+    All are kept if there are too few labels to learn from.
+    """
+    model = fit(docs, labels)
+    if model.calibration is None:
+        return docs
+    own, names = set_aside(docs, ("text",))
+    return score_texts(own, model, own.columns).where(f"score >= {GOOD_SCORE}").select(*own.columns).withColumnsRenamed(names)

@@ -37,6 +37,12 @@ def text_strings(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def set_aside(docs: DataFrame, used: tuple[str, ...]) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with all columns but ``used`` under names that no operator takes, and the mapping that names them back."""
+    names = {c: f"__own_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    return docs.withColumnsRenamed(names), {new: old for old, new in names.items()}
+
+
 def lower_words(text: bytes) -> list[bytes]:
     """Words between ASCII white space (0x20, 0x09 to 0x0D), with A-Z lower-cased."""
     return text.lower().split()

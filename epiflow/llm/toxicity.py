@@ -150,8 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityClassifier:
     """Learn from at most ``SAMPLE_PER_CLASS`` labelled texts of each class.
 
     Two thirds of the sample give the counts, summed on the executors, and one
-    third calibrates. Letter sequences found in a single text are left to the
-    shared lower orders. Without texts of both classes every text gets the share
+    third calibrates. Without texts of both classes every text gets the share
     of toxic labels, or 0 if there are none.
     """
     sample, sizes = labelled_sample(docs, labels, "toxic", folds=FOLDS, per_class=SAMPLE_PER_CLASS)
@@ -162,7 +161,6 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityClassifier:
     rows = (
         counted.groupBy("gram")
         .agg(F.sum(F.expr("IF(label = 0, n, 0)")).alias("ordinary"), F.sum(F.expr("IF(label = 1, n, 0)")).alias("toxic"))
-        .where("ordinary + toxic > 1")
         .toArrow()
     )
     counts = dict(zip(rows["gram"].to_pylist(), zip(rows["ordinary"].to_pylist(), rows["toxic"].to_pylist())))
