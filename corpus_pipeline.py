@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiflow.llm import bpe, lines, mixing, near_duplicates, quality
+from epiflow.llm.texts import set_aside
 from epiflow.operators.layout import write_and_reread
 from epiflow.sources.tables import read_table
 
@@ -21,8 +22,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Delete later copies of passages; a document of which nothing is left goes."""
-    edited = lines.delete_repeated_lines(docs)
-    return edited.where("size(deleted) = 0 OR length(trim(text)) > 0").select(docs.columns)
+    own, names = set_aside(docs, ("doc_id", "text"))
+    edited = lines.delete_repeated_lines(own).where("size(deleted) = 0 OR length(trim(text)) > 0")
+    return edited.select(own.columns).withColumnsRenamed(names)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mix_to_equal_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents until every source has the same share of the text, in random order."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    own, names = set_aside(docs, ("doc_id", "text", "source"))
+    return mixing.mix_sources(own).select(own.columns).withColumnsRenamed(names)
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
