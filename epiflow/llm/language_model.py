@@ -35,7 +35,7 @@ FOLDS = 7
 # The token after a text's last word, and before its first. No word holds a blank.
 END = b" "
 MOST_ENTRIES = 2**27
-BITS_PER_ENTRY, PROBES = 14, 6
+BITS_PER_ENTRY, PROBES = 12, 8
 # How often the filter takes an absent n-gram for a present one.
 FALSE_SHARE = (1 - math.exp(-PROBES / BITS_PER_ENTRY)) ** PROBES
 # What the levels stand for.
@@ -49,7 +49,7 @@ GROUP_PAIRS = 1_000_000
 BACKOFF, BACKOFF_PER_MISTAKE = 40.0, 4.0
 # The most frequent words, at most so many, are counted in place; the rest meet their counts in a join.
 HEAD_WORDS = 700_000
-FLUSH_WORDS, FLUSH_PAIRS = 200_000, 3_000_000
+FLUSH_WORDS, FLUSH_PAIRS = 100_000, 1_000_000
 MIX, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -80,7 +80,7 @@ def pair_keys(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-def slices(batches, rows: int = 1500):
+def slices(batches, rows: int = 400):
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
