@@ -80,7 +80,7 @@ def pair_keys(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-def slices(batches, rows: int = 400):
+def slices(batches, rows: int = 1000):
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
@@ -356,7 +356,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches):
         model = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, 400):
             vocabulary = Vocabulary()
             numbers, lengths = vocabulary.tokens(text_bytes(batch))
             text = np.repeat(np.arange(len(lengths)), lengths)
