@@ -5,9 +5,10 @@ quantised: an n-gram of level q is put into the filter q times, once for each
 level up to its own. Asking for the levels one after the other until one is
 missing gives the count back. Levels stand for 1 to 8, 10, 12, 14, 16, 20, ... and a count
 in between takes the one below or above by chance, so that sums of many counts come
-out right. Workers hold the filter and build every smoothed probability from such
-questions. The chances of all words after a given one add up to 1, apart from that
-chance and with the share that the filter's wrong answers take counted in.
+out right. The workers of a machine share one copy of the filter and build every
+smoothed probability from such questions. The chances of all words after a given one
+add up to 1, apart from that chance and with the share that the filter's wrong answers
+take counted in.
 
 The filter's size has a bound whatever the corpus: at most ``MOST_ENTRIES`` for each
 n-gram length. While they suffice, every n-gram is in it. On a larger corpus it holds
@@ -17,13 +18,17 @@ need them meet their levels in a join, so scores don't depend on where a count i
 
 from __future__ import annotations
 
+import atexit
 import math
+import shutil
+import tempfile
+import uuid
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,30 +209,39 @@ def build_part(rows: pa.Table, first: int) -> pa.Table:
     return pa.Table.from_arrays([rows.column("part").combine_chunks()[:1], pa.array([packed], pa.binary())], ["part", "bits"])
 
 
-class NgramFilter:
-    """The filter's parts in one array of bytes, from a table of ``part`` and ``bits``."""
+class ModelFile:
+    """Where the counts lie in a file that Spark copies to every machine.
 
-    def __init__(self, parts: pa.Table):
-        numbers, bits = parts.column("part").to_numpy(), parts.column("bits")
-        sizes, starts = np.zeros(PARTS, np.int64), np.zeros(PARTS, np.int64)
-        sizes[numbers] = pc.binary_length(bits).to_numpy()
-        starts[numbers] = np.cumsum(sizes[numbers]) - sizes[numbers]
-        self.offsets, self.sizes = starts * 8, np.maximum(sizes * 8, 1).astype(np.uint64)
-        self.bytes = np.zeros(sizes.sum() + 1, np.uint8)
-        for number, own in zip(numbers, chain.from_iterable(bits.iterchunks())):
-            self.bytes[starts[number] : starts[number] + sizes[number]] = np.frombuffer(own.as_buffer(), np.uint8)
+    All Python workers of a machine map that copy and so share its memory. It holds
+    the hashes of the ``head`` most frequent words, sorted, their exact counts, and
+    the filter's parts, whose places are ``offsets`` and ``sizes`` in bits.
+    """
+
+    def __init__(self, name: str, head: int, offsets: np.ndarray, sizes: np.ndarray):
+        self.name, self.head, self.offsets, self.sizes = name, head, offsets, sizes
+
+    def mapped(self) -> np.ndarray:
+        return np.asarray(np.memmap(SparkFiles.get(self.name), np.uint8, mode="r"))
+
+    def head_counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Exact counts of the words that are among the most frequent, 0 for others."""
+        if not self.head:
+            return np.zeros(len(hashes), np.int64)
+        known, counts = self.mapped()[: 16 * self.head].view(np.uint64).reshape(2, -1)
+        place = np.minimum(np.searchsorted(known, hashes), self.head - 1)
+        return np.where(known[place] == hashes, counts[place].view(np.int64), 0)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, 0 if the filter doesn't hold it: ask for 1, 2, ... until one is missing."""
         levels, asked = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        part = part_of(keys)
+        part, held = part_of(keys), self.mapped()
         asked = asked[self.sizes[part] > 1]
         while len(asked):
             own, sizes, offsets = keys[asked], self.sizes[part[asked]], self.offsets[part[asked]]
             there = np.ones(len(asked), bool)
             for places in bit_places(own, levels[asked] + 1, sizes):
                 places += offsets
-                there &= (self.bytes[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
+                there &= (held[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
             asked = asked[there]
             levels[asked] += 1
         return levels
@@ -238,11 +252,10 @@ class LanguageModel:
 
     ``first`` is the lowest level in the filter, ``total`` the number of training tokens,
     ``distinct`` that of different ones and ``unknown`` the chance of all others.
-    ``head`` has the hashes of the most frequent words, sorted, and their exact counts.
     """
 
-    def __init__(self, counts: NgramFilter, head: tuple[np.ndarray, np.ndarray], first: int, total: int, distinct: int, unknown: float):
-        self.counts, self.head, self.first, self.total, self.unknown = counts, head, first, max(1, total), unknown
+    def __init__(self, counts: ModelFile, first: int, total: int, distinct: int, unknown: float):
+        self.counts, self.first, self.total, self.unknown = counts, first, max(1, total), unknown
         # Among all words, what seems to follow a given one without ever doing so: each such pair has the lowest count
         # that is believed. That is the filter's second level if there is a table to ask about the first.
         wrong = 1 if first == 1 else 2
@@ -254,17 +267,9 @@ class LanguageModel:
         levels = self.counts.levels(keys)
         return np.where(levels > (self.first > 1), LEVEL_COUNTS[self.first - 2 + levels], 0).astype(np.float64)
 
-    def head_counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Exact counts of the words that are among the most frequent, 0 for others."""
-        known, counts = self.head
-        if not len(known):
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        return np.where(known[place] == hashes, counts[place], 0)
-
     def held_counts(self, hashes: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
         """Counts of each token, of the one before it and of the two together; 0 if unknown here."""
-        own = self.head_counts(hashes).astype(np.float64)
+        own = self.counts.head_counts(hashes).astype(np.float64)
         own[own == 0] = self.held(hashes[own == 0])
         own = own[numbers]
         # Every text closes with its end, which so comes before the next one's first token.
@@ -299,7 +304,7 @@ def first_level(sizes: DataFrame) -> int:
 
 
 def train(training: DataFrame, words: DataFrame, tokens: int, distinct: int) -> tuple[LanguageModel, DataFrame | None]:
-    """Gather the counts of all pairs, put them and the words' into the filter, and collect it (its size is bounded).
+    """Gather the counts of all pairs, put them and the words' into the filter, and share it (its size is bounded).
 
     Pairs too rare for the filter come as a table ``word, n``; it is None when the filter holds all.
     """
@@ -317,11 +322,33 @@ def train(training: DataFrame, words: DataFrame, tokens: int, distinct: int) ->
     if first > 1:
         rare = map_batches(pairs.where(F.col("level") <= first).select("level", "packed"), unpack_pairs, "word binary, n long")
     held = pairs.union(map_batches(words, pack_words, kind)).where(F.col("level") >= first)
-    parts = held.groupBy("part").applyInArrow(lambda rows: build_part(rows, first), "part long, bits binary").toArrow()
+    parts = held.groupBy("part").applyInArrow(lambda rows: build_part(rows, first), "part long, bits binary")
+    parts = write_and_reread(training.sparkSession, parts, "ngram_filter")
     # Words seen once tell how often an unknown word comes.
     unseen = words.where("n = 1").count()
     unknown = min(0.5, (unseen + 1) / (tokens + 2))
-    return LanguageModel(NgramFilter(parts), most_frequent(words), first, tokens, distinct, unknown), rare
+    return LanguageModel(share_counts(parts, *most_frequent(words)), first, tokens, distinct, unknown), rare
+
+
+def share_counts(parts: DataFrame, hashes: np.ndarray, counts: np.ndarray) -> ModelFile:
+    """Write the frequent words and the filter's parts to a file, one after the other, and have Spark copy it to the executors.
+
+    Executors that start later get it as well. They fetch it from Spark's driver, so no folder is shared for it.
+    """
+    folder = tempfile.mkdtemp(prefix="ngrams-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    name = f"{uuid.uuid4().hex}.ngrams"
+    offsets, sizes = np.zeros(PARTS, np.int64), np.ones(PARTS, np.uint64)
+    with open(f"{folder}/{name}", "wb") as file:
+        file.write(hashes.tobytes())
+        file.write(counts.tobytes())
+        for part, bits in parts.toLocalIterator():
+            offsets[part], sizes[part] = file.tell() * 8, max(1, len(bits) * 8)
+            file.write(bits)
+        # An empty file can't be mapped.
+        file.write(b"\0")
+    parts.sparkSession.sparkContext.addFile(f"{folder}/{name}")
+    return ModelFile(name, len(hashes), offsets, sizes)
 
 
 def most_frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -352,10 +379,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``ask``, a row for its pair with the counts that are known, and a row for each
     word whose count is not; ``role`` tells them apart.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        model = shared.value
         for batch in slices(batches, 400):
             vocabulary = Vocabulary()
             numbers, lengths = vocabulary.tokens(text_bytes(batch))
@@ -365,7 +390,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             chances = model.log_chances(*held)
             asks = np.flatnonzero(np.min(held, axis=0) == 0) if model.first > 1 else np.zeros(0, np.int64)
             chances[asks] = 0.0
-            counts = model.head_counts(hashes)
+            counts = model.counts.head_counts(hashes)
             known = counts[numbers] > 0
             sums = [np.bincount(text, v, len(lengths)) for v in (chances, known, np.log10(counts + 1.0)[numbers])]
             row = batch.column("row").to_numpy()
