@@ -104,13 +104,16 @@ def later_copies(runs: DataFrame) -> DataFrame:
     """Line spans to delete: every run but the first of its rank, joined where they overlap.
 
     First is the copy with the smallest ``doc_id`` (null before all), then the
-    smallest line. Columns: ``doc_id, doc_key, spans``.
+    smallest line. Where a passage repeats so closely that a later copy begins inside
+    the first one, only the lines after the first copy go, so that it stays whole.
+    Columns: ``doc_id, doc_key, spans``.
     """
-    place = F.struct("doc_id", "doc_key", "start")
+    place = F.struct("doc_id", "doc_key", "start", "stop")
     repeated = (
         runs.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     )
-    later = runs.join(repeated, "rank").where(place > F.col("first"))
+    overlaps = "doc_id <=> first.doc_id AND doc_key = first.doc_key AND start <= first.stop"
+    later = runs.join(repeated, "rank").where(place > F.col("first")).withColumn("start", F.expr(f"IF({overlaps}, first.stop + 1, start)"))
     in_order = Window.partitionBy("doc_id", "doc_key").orderBy("start", "stop")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
