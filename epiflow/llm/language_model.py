@@ -186,13 +186,13 @@ def unpack_pairs(batches):
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(np.full(len(names), LEVEL_COUNTS[level - 1]))], ["word", "n"])
 
 
-def bit_places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int) -> list[np.ndarray]:
+def bit_places(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int, probes: range = range(PROBES)) -> list[np.ndarray]:
     """The bits that stand for ``keys`` at ``level`` in parts of ``sizes`` bits."""
     x = (keys ^ (np.uint64(1) + np.asarray(level).astype(np.uint64)) * ODD) * MIX
     x ^= x >> np.uint64(29)
     x *= ODD
     low, high = x & np.uint64(0xFFFFFFFF), (x >> np.uint64(32)) | np.uint64(1)
-    return [((low + np.uint64(i) * high) % sizes).astype(np.int64) for i in range(PROBES)]
+    return [((low + np.uint64(i) * high) % sizes).astype(np.int64) for i in probes]
 
 
 def build_part(rows: pa.Table, first: int) -> pa.Table:
@@ -232,19 +232,24 @@ class ModelFile:
         return np.where(known[place] == hashes, counts[place].view(np.int64), 0)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Level of each key, 0 if the filter doesn't hold it: ask for 1, 2, ... until one is missing."""
-        levels, asked = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        part, held = part_of(keys), self.mapped()
-        asked = asked[self.sizes[part] > 1]
+        """Level of each key, 0 if the filter doesn't hold it: ask for 1, 2, ... until one is missing.
+
+        Equal keys are asked about once, and in order, so that neighbours read the same part.
+        """
+        keys, own = np.unique(keys, return_inverse=True)
+        levels, part, held = np.zeros(len(keys), np.int64), part_of(keys), self.mapped()
+        asked = np.flatnonzero(self.sizes[part] > 1)
         while len(asked):
-            own, sizes, offsets = keys[asked], self.sizes[part[asked]], self.offsets[part[asked]]
-            there = np.ones(len(asked), bool)
-            for places in bit_places(own, levels[asked] + 1, sizes):
-                places += offsets
-                there &= (held[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
-            asked = asked[there]
+            # Most keys that are missing show it at the first two places.
+            for probes in (range(2), range(2, PROBES)):
+                sizes, offsets = self.sizes[part[asked]], self.offsets[part[asked]]
+                there = np.ones(len(asked), bool)
+                for places in bit_places(keys[asked], levels[asked] + 1, sizes, probes):
+                    places += offsets
+                    there &= (held[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
+                asked = asked[there]
             levels[asked] += 1
-        return levels
+        return levels[own]
 
 
 class LanguageModel:
@@ -381,7 +386,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def run(batches):
-        for batch in slices(batches, 400):
+        for batch in slices(batches):
             vocabulary = Vocabulary()
             numbers, lengths = vocabulary.tokens(text_bytes(batch))
             text = np.repeat(np.arange(len(lengths)), lengths)
