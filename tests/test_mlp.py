@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from epiflow.ml import network
+from epiflow.ml import network, regressor
 from epiflow.ml.regressor import MLPRegressionModel, MLPRegressor
 from epiflow.ml.scaler import StandardScaler
 from epiflow.operators.aggregates import r_squared
@@ -136,6 +137,29 @@ def test_many_shards_combine_on_the_executors(spark):
     assert np.array_equal(first.weights, second.weights)
 
 
+def test_larger_tables_get_more_shards_not_larger_ones(spark, monkeypatch):
+    seen = []
+
+    def shard_rows(*args):
+        seen.append(make(*args))
+        per_shard = seen[0].groupBy(F.spark_partition_id()).agg(F.sum("n")).collect()
+        seen.append([n for _, n in per_shard])
+        return seen[0]
+
+    make = regressor.shard_rows
+    monkeypatch.setattr(regressor, "shard_rows", shard_rows)
+    df = _toy(spark, 2000).select(F.array("a", "b").alias("features"), "label")
+    MLPRegressor(hiddenLayers=[4], maxIter=1, numShards=2, rowsPerShard=100, labelCol="label").fit(df)
+    assert sum(seen[1]) == 2000 and len(seen[1]) == 20 and max(seen[1]) < 200
+
+
+def test_packed_rows_come_back_unchanged():
+    X, y = np.random.default_rng(0).normal(size=(5, 3)), np.arange(5.0)
+    batch = pa.RecordBatch.from_pydict({"x": X.tolist(), "y": y})
+    ((X2, y2),) = regressor.unpack_rows(regressor.pack_rows([batch, batch.slice(0, 0)]))
+    assert np.array_equal(X, X2) and np.array_equal(y, y2)
+
+
 def test_deep_model_streams_its_shards(monkeypatch):
     """Several local epochs per round would hold each shard in a task's memory."""
     class Fitted(Exception):
