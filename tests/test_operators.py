@@ -14,6 +14,7 @@ from epiflow.functions.hashing import seeded_hash32
 from epiflow.functions.text import fold_name, fold_name_py
 from epiflow.ml.encoders import LabelEncoder, one_hot_expand
 from epiflow.ml.scaler import StandardScaler
+from epiflow.operators import dedupe
 from epiflow.operators.aggregates import r_squared, sum_squared_deviations
 from epiflow.operators.columns import drop_columns, fill_nulls
 from epiflow.operators.ordering import head_n, sample_n
@@ -238,3 +239,11 @@ def test_sort_puts_nulls_last(spark):
 
     df = spark.createDataFrame([(None,), (2,), (1,)], "v int")
     assert [r.v for r in sort_by(df, ["v"]).collect()] == [1, 2, None]
+
+
+def test_more_rows_are_cleared_of_copies_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "VALUES_PER_PARTITION", 100)
+    rows = spark.range(2000).selectExpr("id div 2 AS key", "1 AS date")
+    once = dedupe.distinct_rows(rows, cluster_by=["key"])
+    assert once.count() == 1000
+    assert once.rdd.getNumPartitions() == 40
