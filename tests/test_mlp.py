@@ -137,6 +137,20 @@ def test_many_shards_combine_on_the_executors(spark):
     assert np.array_equal(first.weights, second.weights)
 
 
+def test_few_shards_are_averaged_without_a_shuffle(spark, monkeypatch):
+    """A long schedule has hundreds of rounds, and each shuffle costs more than the sums."""
+    results = spark.sparkContext.parallelize(
+        [(i, i + 1, 2, [float(i)], np.array([i / 3, 1.0]).tobytes()) for i in range(6)], 3
+    ).toDF(regressor.SHARD_SCHEMA)
+    spark.sparkContext.setJobGroup("few shards", "averaging")
+    state, *rest = regressor._weighted_sum(results, 6, 16)
+    tracker = spark.sparkContext.statusTracker()
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("few shards")) == 1
+    assert list(state) == pytest.approx([70 / 3, 21]) and rest == [21, 42, [15.0]]
+    monkeypatch.setattr(regressor, "DRIVER_BYTES", 0)
+    assert np.array_equal(regressor._weighted_sum(results, 6, 16)[0], state)
+
+
 def test_larger_tables_get_more_shards_not_larger_ones(spark, monkeypatch):
     seen = []
 
