@@ -22,6 +22,7 @@ from epiflow.operators.reshape import melt
 from epiflow.operators.splits import exact_split, hash_split, exact_test_rows
 from epiflow.operators.timeseries import resample_last, resample_pad
 from epiflow.sources.delimited import read_csv
+from epiflow.sources.tables import read_facts
 
 
 def test_drop_unknown_column_is_an_error(spark):
@@ -247,3 +248,13 @@ def test_more_rows_are_cleared_of_copies_in_more_partitions(spark, monkeypatch):
     once = dedupe.distinct_rows(rows, cluster_by=["key"])
     assert once.count() == 1000
     assert once.rdd.getNumPartitions() == 40
+
+
+def test_facts_are_read_with_code_that_the_jvm_compiles(spark, small_dir):
+    """Too long a generated method is interpreted; a limit of the session's own stays."""
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    plain, own = spark.newSession(), spark.newSession()
+    own.conf.set(limit, "20000")
+    for session, expected in ((plain, "8000"), (own, "20000")):
+        read_facts(session, small_dir)
+        assert session.conf.get(limit) == expected
